@@ -23,6 +23,7 @@ def local_session(app: str = "strata", cores: int = 8, shuffle_partitions: int =
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
 
