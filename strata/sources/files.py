@@ -59,7 +59,8 @@ def footer_codecs(files: DataFrame) -> DataFrame:
     ``files`` has a ``file_path`` column. One output row per file and codec
     found: file_path, format, codec (lower case; Parquet's uncompressed is
     'none', LZ4_RAW is 'lz4'), chunks (Parquet column chunks, or ORC stripes
-    times columns, carrying that codec). Only footers are read.
+    times columns, carrying that codec). A Parquet file without row groups
+    records no codec and gives no row. Only footers are read.
     """
 
     def read_footers(batches):
@@ -97,8 +98,6 @@ def footer_codecs(files: DataFrame) -> DataFrame:
                             for c in range(rg.num_columns):
                                 k = label(rg.column(c).compression)
                                 counts[k] = counts.get(k, 0) + 1
-                        if not counts:
-                            counts["none"] = 0
                         for k, v in counts.items():
                             out.append((uri, "parquet", k, int(v)))
             yield pd.DataFrame(out, columns=["file_path", "format", "codec", "chunks"])
