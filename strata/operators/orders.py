@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.money import as_decimal, exact_sum, half_up_mean
+from strata.functions.money import exact_sum, half_up_mean, unit_sum, units
 from strata.functions.time import parse_utc_time, utc_date
 from strata.sources.tables import read_table
 
 
 def _revenue() -> F.Column:
     """Exact sum of price x qty over rows with a price, 2 places."""
-    return F.sum(as_decimal("price", 2) * F.col("qty").cast("decimal(10,0)")).cast("double")
+    return unit_sum(units("price", 2) * F.col("qty").cast("long"), 2)
 
 
 def price_by_category(orders: DataFrame) -> DataFrame:

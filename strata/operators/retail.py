@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.money import amounts, as_decimal, exact_sum
+from strata.functions.money import amounts, exact_sum, units
 from strata.functions.text import normalize_email
 from strata.functions.time import utc_date
 from strata.operators import clean, marts
@@ -94,11 +94,9 @@ def top_items_by_region(silver: DataFrame, k: int = 10) -> DataFrame:
 def revenue_running_total(store_daily: DataFrame) -> DataFrame:
     """Cumulative exact revenue per store over its sale days (one window partition per store, bounded by days)."""
     w = Window.partitionBy("store_id").orderBy("sale_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cents = F.coalesce(as_decimal("revenue", 2), F.lit(0).cast("decimal(18,2)"))
-    return store_daily.select(
-        "store_id", "sale_date", "revenue",
-        F.round(F.sum(cents).over(w), 2).cast("double").alias("cumulative_revenue"),
-    )
+    cents = F.coalesce(units("revenue", 2), F.lit(0).cast("long"))
+    running = (F.sum(cents).over(w).cast("decimal(38,0)") / F.lit(100)).cast("double")
+    return store_daily.select("store_id", "sale_date", "revenue", running.alias("cumulative_revenue"))
 
 
 def week_over_week_revenue(daily: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.money import units
 from strata.plans import catalog
 from strata.plans.datasets import keep_report
 from strata.session import scratch_root
@@ -80,15 +81,15 @@ def first_next(times: list[float]) -> tuple[float, float]:
 
 
 def net_paid_query(df: DataFrame) -> DataFrame:
-    """The benchmark's grouped query with exact decimal sums."""
+    """The benchmark's grouped query; the sum is exact, in cents."""
     return df.groupBy("ss_store_sk").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("ss_net_paid").cast("decimal(18,2)")).alias("s")
+        F.count(F.lit(1)).alias("n"), F.sum(units("ss_net_paid", 2)).alias("s")
     )
 
 
 def category_query(df: DataFrame) -> DataFrame:
-    """The table trial's grouped query: rows and summed price per category."""
-    return df.groupBy("category").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("price").cast("decimal(18,2)")).alias("s"))
+    """The table trial's grouped query: rows and the exact summed price (in cents) per category."""
+    return df.groupBy("category").agg(F.count(F.lit(1)).alias("n"), F.sum(units("price", 2)).alias("s"))
 
 
 def _answer(df: DataFrame) -> set:

@@ -21,10 +21,13 @@ REGIONS = ["Светлоозёрск", "Ковыльск", "Кремнегорс
 CATEGORIES = ["Бытовая техника", "Обувь", "Канцтовары", "Сад и огород", "Косметика", "Настольные игры", "Бакалея"]
 
 EPOCH_2024 = 1704067200  # 2024-01-01 00:00:00 UTC in epoch seconds
+ROWS_PER_TASK = 4_000_000
 
 
 def id_range(spark: SparkSession, n: int, partitions: int | None = None) -> DataFrame:
-    """Ids 0 to n-1 in column ``id``."""
+    """Ids 0 to n-1 in column ``id``, split so that no task generates more than ROWS_PER_TASK rows."""
+    if partitions is None:
+        partitions = max(spark.sparkContext.defaultParallelism, -(-n // ROWS_PER_TASK))
     return spark.range(0, n, 1, partitions)
 
 
@@ -110,8 +113,8 @@ def _patterned(k: F.Column, regions: list[str], categories: list[str], price_mod
 
 def sequence_orders(spark: SparkSession, n: int) -> DataFrame:
     """Orders 1 to n whose columns cycle on the order number: 5 regions, 3 categories."""
-    s = F.col("id")
-    return spark.range(1, n + 1).select(*_patterned(s, REGIONS[:5], CATEGORIES[:3], 1000))
+    s = F.col("id") + 1
+    return id_range(spark, n).select(*_patterned(s, REGIONS[:5], CATEGORIES[:3], 1000))
 
 
 def grid_orders(spark: SparkSession, outer: int, inner: int = 1000) -> DataFrame:
@@ -125,7 +128,7 @@ def grid_orders(spark: SparkSession, outer: int, inner: int = 1000) -> DataFrame
     a = (i / inner).cast("long") + 1
     b = i % inner + 1
     k = a * 1000 + b
-    return spark.range(0, outer * inner).select(*_patterned(k, REGIONS, CATEGORIES, 10000))
+    return id_range(spark, outer * inner).select(*_patterned(k, REGIONS, CATEGORIES, 10000))
 
 
 def bernoulli(df: DataFrame, fraction: float, seed: int, row_key: F.Column) -> DataFrame:

@@ -33,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
+from strata.functions.money import unit_sum, units
 from strata.operators import clean
 from strata.sources.tables import RAW_SALES_DDL, schema_of
 
@@ -163,9 +164,9 @@ def hourly_stream(spark: SparkSession, silver: str, partials: str, late: str, ch
             part = (rows.filter(~too_late(F.col("loaded_at")))
                     .groupBy("store_id", F.window("sale_ts", "1 hour").alias("w"))
                     .agg(F.count(F.lit(1)).alias("orders"),
-                         F.sum(F.col("net_amount").cast("decimal(18,2)")).alias("revenue_exact")))
+                         F.sum(units("net_amount", 2)).alias("revenue_cents")))
             (part.select("store_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                         "orders", "revenue_exact")
+                         "orders", "revenue_cents")
              .write.mode("overwrite").parquet(f"{partials}/batch_id={batch_id}"))
         finally:
             rows.unpersist()
@@ -179,7 +180,7 @@ def hourly_mart(spark: SparkSession, partials: str) -> DataFrame:
     p = spark.read.parquet(partials)
     return p.groupBy("store_id", "window_start", "window_end").agg(
         F.sum("orders").cast("bigint").alias("orders"),
-        F.round(F.sum("revenue_exact"), 2).cast("double").alias("revenue"),
+        unit_sum(F.col("revenue_cents"), 2).alias("revenue"),
     )
 
 
@@ -195,8 +196,8 @@ def daily_stream(spark: SparkSession, silver: str, mart: str, checkpoint: str,
     src = _silver_source(spark, silver, schema, files_per_batch)
     agg = src.groupBy("sale_date").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.sum(F.col("net_amount").cast("decimal(18,2)")).alias("net_exact"),
-        F.sum(F.col("discount_pct").cast("decimal(18,3)")).alias("discount_exact"),
+        F.sum(units("net_amount", 2)).alias("net_cents"),
+        F.sum(units("discount_pct", 3)).alias("discount_mills"),
         F.count("discount_pct").alias("discount_n"),
     )
 
@@ -222,9 +223,9 @@ def daily_mart(spark: SparkSession, mart: str) -> DataFrame:
     """The current daily revenue mart: the newest snapshot, with exact revenue and mean discount."""
     versions = spark.read.parquet(mart)
     newest = versions.filter(F.col("version") == versions.select(F.max("version")).scalar())
-    units = "cast(discount_exact * 1000 as decimal(38, 0))"
-    q = f"((2 * abs({units}) + discount_n) div (2 * discount_n))"
+    mills = "cast(discount_mills as decimal(38, 0))"
+    q = f"((2 * abs({mills}) + discount_n) div (2 * discount_n))"
     avg = F.expr(f"case when discount_n = 0 then null else "
-                 f"cast(case when {units} < 0 then -{q} else {q} end as double) / 1000 end")
-    return newest.select("sale_date", "orders", F.col("net_exact").cast("double").alias("revenue"),
-                         avg.alias("avg_discount"))
+                 f"cast(case when {mills} < 0 then -{q} else {q} end as double) / 1000 end")
+    revenue = (F.col("net_cents").cast("decimal(38,0)") / F.lit(100)).cast("double")
+    return newest.select("sale_date", "orders", revenue.alias("revenue"), avg.alias("avg_discount"))
