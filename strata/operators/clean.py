@@ -104,12 +104,16 @@ def silver_from_deduped(deduped: DataFrame, stores: DataFrame) -> DataFrame:
     return enrich(normalize_and_price(deduped.filter(valid_sale())), stores)
 
 
-def rejected(sales: DataFrame, stores: DataFrame) -> DataFrame:
-    """Every landed row that Silver does not keep, with the first rule it fails.
+REASONS = ["duplicate", "bad_quantity", "bad_price", "missing_email", "unknown_store"]
+
 
-    Reasons, in order: 'duplicate' (a copy that lost the dedupe, exact copies
+def outcomes(sales: DataFrame, stores: DataFrame) -> DataFrame:
+    """Each distinct landed row with ``_rows`` copies and its ``outcome``: 'kept' or the first rule it fails.
+
+    Rules, in order: 'duplicate' (a copy that lost the dedupe, exact copies
     included), 'bad_quantity', 'bad_price', 'missing_email', 'unknown_store'.
-    Silver rows plus rejected rows equal the landed rows.
+    Identical rows are counted, not repeated, so a hot group of copies is one
+    row here; the survivor of each sale id takes one of its row's copies.
     """
     cols = sales.columns
     others = [c for c in cols if c != "sale_id"]
@@ -123,19 +127,38 @@ def rejected(sales: DataFrame, stores: DataFrame) -> DataFrame:
         "left",
     ).select(*[bag[c] for c in cols], "_copies", F.col("_row").isNotNull().alias("_survivor"))
 
-    dup = marked.withColumn("_copies", F.col("_copies") - F.col("_survivor").cast("long"))
-    duplicates = expand(dup.select(*cols, "_copies"), "_copies").withColumn("reason", F.lit("duplicate"))
+    dup = marked.withColumn("_rows", F.col("_copies") - F.col("_survivor").cast("long")).withColumn(
+        "outcome", F.lit("duplicate")).filter(F.col("_rows") > 0).select(*cols, "_rows", "outcome")
 
     known = stores.select("store_id").distinct().withColumn("_known", F.lit(True))
     survivors = marked.filter("_survivor").select(*cols).join(known, "store_id", "left")
-    reason = (
+    outcome = (
         F.when(~positive("quantity"), "bad_quantity")
         .when(~positive("unit_price"), "bad_price")
         .when(~present("customer_email"), "missing_email")
         .when(F.col("_known").isNull(), "unknown_store")
+        .otherwise("kept")
     )
-    failed = survivors.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(*cols, "reason")
-    return duplicates.unionByName(failed)
+    judged = survivors.select(*cols, F.lit(1).cast("long").alias("_rows"), outcome.alias("outcome"))
+    return dup.unionByName(judged)
+
+
+def rejected(sales: DataFrame, stores: DataFrame) -> DataFrame:
+    """Every landed row that Silver does not keep, with the first rule it fails as ``reason``.
+
+    Silver rows plus rejected rows equal the landed rows.
+    """
+    cols = sales.columns
+    dropped = outcomes(sales, stores).filter(F.col("outcome") != "kept")
+    return expand(dropped.select(*cols, "outcome", "_rows"), "_rows").withColumnRenamed("outcome", "reason")
+
+
+def quality_by_landing_day(sales: DataFrame, stores: DataFrame) -> DataFrame:
+    """Per UTC landing day: rows landed, rows Silver keeps, and rows rejected for each reason."""
+    o = outcomes(sales, stores).withColumn("load_date", utc_date("loaded_at"))
+    counts = [F.sum(F.when(F.col("outcome") == r, F.col("_rows")).otherwise(0)).cast("bigint").alias(r)
+              for r in ["kept"] + REASONS]
+    return o.groupBy("load_date").agg(F.sum("_rows").cast("bigint").alias("landed"), *counts)
 
 
 # DuckDB SQL over the raw tables, stating what Silver holds; used to test the job.
@@ -163,8 +186,8 @@ SELECT p.sale_id, p.store_id, s.store_name, s.city, s.region, p.item_id, p.quant
 FROM priced p JOIN shops s ON p.store_id = s.store_id
 """
 
-# DuckDB SQL for the quarantine: landed rows Silver drops, with the first rule each fails.
-REJECTED_SALES_SQL = """
+# DuckDB SQL labelling every landed row with its outcome: 'kept' or the first rule it fails.
+OUTCOMES_QUERY = """
 WITH ranked AS (
   SELECT *, row_number() OVER (
     PARTITION BY sale_id
@@ -180,8 +203,10 @@ SELECT sale_id, store_id, item_id, quantity, unit_price, discount_pct, sale_ts,
     WHEN coalesce(unit_price > 0, false) = false THEN 'bad_price'
     WHEN customer_email IS NULL THEN 'missing_email'
     WHEN store_id IS NULL OR store_id NOT IN (SELECT store_id FROM shops) THEN 'unknown_store'
+    ELSE 'kept'
   END AS reason
 FROM ranked
-WHERE rn > 1 OR coalesce(quantity > 0, false) = false OR coalesce(unit_price > 0, false) = false
-   OR customer_email IS NULL OR store_id IS NULL OR store_id NOT IN (SELECT store_id FROM shops)
 """
+
+# DuckDB SQL for the quarantine: landed rows Silver drops, with the first rule each fails.
+REJECTED_SALES_SQL = f"SELECT * FROM ({OUTCOMES_QUERY}) WHERE reason <> 'kept'"

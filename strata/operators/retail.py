@@ -212,6 +212,11 @@ def late_arrivals_report_job(spark: SparkSession, base: str) -> DataFrame:
     return late_arrivals_report(read_table(spark, base, "raw_sales"))
 
 
+def silver_quality_report_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per landing day: rows landed, kept by Silver and rejected per reason."""
+    return clean.quality_by_landing_day(read_table(spark, base, "raw_sales"), read_table(spark, base, "shops"))
+
+
 def row_counts_job(spark: SparkSession, base: str) -> DataFrame:
     return row_counts(spark, base)
 
@@ -326,6 +331,17 @@ SELECT load_date, count(*) AS landed, count(*) FILTER (WHERE delay > 86400000000
 FROM d GROUP BY load_date
 """
 
+SILVER_QUALITY_REPORT_SQL = f"""
+SELECT CAST(timezone('UTC', loaded_at) AS DATE) AS load_date, count(*) AS landed,
+       count(*) FILTER (WHERE reason = 'kept') AS kept,
+       count(*) FILTER (WHERE reason = 'duplicate') AS duplicate,
+       count(*) FILTER (WHERE reason = 'bad_quantity') AS bad_quantity,
+       count(*) FILTER (WHERE reason = 'bad_price') AS bad_price,
+       count(*) FILTER (WHERE reason = 'missing_email') AS missing_email,
+       count(*) FILTER (WHERE reason = 'unknown_store') AS unknown_store
+FROM ({clean.OUTCOMES_QUERY}) GROUP BY 1
+"""
+
 ROW_COUNTS_SQL = """
 SELECT 'raw_sales' AS table_name, count(*) AS rows FROM raw_sales
 UNION ALL SELECT 'shops', count(*) FROM shops
