@@ -31,6 +31,7 @@ from strata.sources.storage import (
     UnsupportedLevel,
     codec_available,
     read_dataset,
+    sql_over,
     write_dataset,
 )
 from strata.sources.tables import SHOP_ORDERS_DDL, STORE_SALES_DDL, read_table
@@ -87,6 +88,16 @@ def net_paid_query(df: DataFrame) -> DataFrame:
     )
 
 
+NET_PAID_SQL = (
+    "SELECT ss_store_sk, count(*) AS n, sum(floor(ss_net_paid * 100 + 0.5)) AS s FROM {view} GROUP BY ss_store_sk"
+)
+
+
+def net_paid_sql(spark: SparkSession, path: str, fmt: str, view: str) -> DataFrame:
+    """The benchmark query as SQL text over a temporary view of a path dataset (sum exact in cents)."""
+    return sql_over(spark, NET_PAID_SQL.format(view=view), **{view: read_dataset(spark, path, fmt)})
+
+
 def category_query(df: DataFrame) -> DataFrame:
     """The table trial's grouped query: rows and the exact summed price (in cents) per category."""
     return df.groupBy("category").agg(F.count(F.lit(1)).alias("n"), F.sum(units("price", 2)).alias("s"))
@@ -111,7 +122,7 @@ def spark_codec_benchmark(spark: SparkSession, base: str) -> DataFrame:
             files, size = footprint_values(spark, path)
             back = read_dataset(spark, path, fmt)
             rows = back.count()
-            times = query_seconds(lambda: net_paid_query(read_dataset(spark, path, fmt)))
+            times = query_seconds(lambda: net_paid_sql(spark, path, fmt, f"t_{fmt}_{codec}"))
             first, nxt = first_next(times)
             same = _answer(net_paid_query(back)) == expected and rows == expected_rows
             out.append((fmt, codec, rows, places(size / 1e6, 2), files, write_s, places(first, 3), places(nxt, 3), same))

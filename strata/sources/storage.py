@@ -178,3 +178,15 @@ def require_codec(spark: SparkSession, fmt: str, codec: str, scratch: str) -> La
     if not codec_available(spark, layout.format, layout.codec, scratch):
         raise UnsupportedCodec(f"{layout.format} codec {layout.codec} cannot be written on this cluster")
     return layout
+
+
+def sql_over(spark: SparkSession, text: str, **views: DataFrame) -> DataFrame:
+    """Run Spark SQL ``text`` over DataFrames registered as temporary views under the given names.
+
+    Typical use is SQL over path datasets:
+    ``sql_over(spark, "SELECT ... FROM t GROUP BY ...", t=read_dataset(spark, path, "orc"))``.
+    The views are session-scoped and replaced on every call with the same names.
+    """
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(text)
