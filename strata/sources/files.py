@@ -51,17 +51,11 @@ def footprint_values(spark: SparkSession, root: str) -> tuple[int, int]:
 
 
 AUDIT_SCHEMA = "file_path string, format string, codec string, chunks bigint"
+_FOOTER_SCHEMA = AUDIT_SCHEMA + ", file_size_in_bytes bigint, first_of_file boolean"
 
 
-def footer_codecs(files: DataFrame) -> DataFrame:
-    """Codec of every column chunk (Parquet) or stripe stream group (ORC) from the footers.
-
-    ``files`` has a ``file_path`` column. One output row per file and codec
-    found: file_path, format, codec (lower case; Parquet's uncompressed is
-    'none', LZ4_RAW is 'lz4'), chunks (Parquet column chunks, or ORC stripes
-    times columns, carrying that codec). A Parquet file without row groups
-    records no codec and gives no row. Only footers are read.
-    """
+def _footer_rows(files: DataFrame) -> DataFrame:
+    """Footer codecs per file, with the file's size on its first row; files without chunks give a NULL codec."""
 
     def read_footers(batches):
         import pandas as pd
@@ -84,25 +78,58 @@ def footer_codecs(files: DataFrame) -> DataFrame:
 
         for pdf in batches:
             out = []
-            for uri in pdf["file_path"]:
+            for uri, size in zip(pdf["file_path"], pdf["file_size_in_bytes"]):
                 with open_input(uri) as fh:
                     if uri.endswith(".orc"):
                         orc = paorc.ORCFile(fh)
-                        chunks = max(orc.nstripes, 1) * len(orc.schema)
-                        out.append((uri, "orc", label(orc.compression), int(chunks)))
+                        found = {label(orc.compression): max(orc.nstripes, 1) * len(orc.schema)}
+                        fmt = "orc"
                     else:
                         meta = papq.ParquetFile(fh).metadata
-                        counts: dict[str, int] = {}
+                        found = {}
                         for g in range(meta.num_row_groups):
                             rg = meta.row_group(g)
                             for c in range(rg.num_columns):
                                 k = label(rg.column(c).compression)
-                                counts[k] = counts.get(k, 0) + 1
-                        for k, v in counts.items():
-                            out.append((uri, "parquet", k, int(v)))
-            yield pd.DataFrame(out, columns=["file_path", "format", "codec", "chunks"])
+                                found[k] = found.get(k, 0) + 1
+                        fmt = "parquet"
+                if not found:
+                    out.append((uri, fmt, None, 0, int(size), True))
+                for i, (k, v) in enumerate(found.items()):
+                    out.append((uri, fmt, k, int(v), int(size), i == 0))
+            yield pd.DataFrame(out, columns=["file_path", "format", "codec", "chunks", "file_size_in_bytes", "first_of_file"])
+
+    return files.select("file_path", "file_size_in_bytes").mapInPandas(read_footers, _FOOTER_SCHEMA)
+
+
+def footer_codecs(files: DataFrame) -> DataFrame:
+    """Codec of every column chunk (Parquet) or stripe stream group (ORC) from the footers.
+
+    ``files`` has ``file_path`` and ``file_size_in_bytes`` columns (as from
+    ``list_files``). One output row per file and codec found: file_path,
+    format, codec (lower case; Parquet's uncompressed is 'none', LZ4_RAW is
+    'lz4'), chunks (Parquet column chunks, or ORC stripes times columns,
+    carrying that codec). A Parquet file without row groups records no codec
+    and gives no row. Only footers are read, on the executors.
+    """
+    return _footer_rows(files).filter(F.col("codec").isNotNull()).select("file_path", "format", "codec", "chunks")
 
-    return files.select("file_path").mapInPandas(read_footers, AUDIT_SCHEMA)
+
+def data_file_summary(spark: SparkSession, root: str) -> tuple[int, int, str | None]:
+    """(data files, total bytes, codec) below ``root``, from one pass over the listing and footers.
+
+    codec is the one every file records, 'mixed' when several appear, None without files.
+    The per-codec aggregate has one row per codec, so only those few rows reach the driver.
+    """
+    rows = (_footer_rows(list_files(spark, root)).groupBy("codec")
+            .agg(F.sum(F.col("first_of_file").cast("long")).alias("files"),
+                 F.sum(F.when(F.col("first_of_file"), F.col("file_size_in_bytes")).otherwise(0)).alias("bytes"))
+            .collect())
+    files = sum(int(r["files"] or 0) for r in rows)
+    size = sum(int(r["bytes"] or 0) for r in rows)
+    codecs = [r["codec"] for r in rows if r["codec"] is not None]
+    codec = None if not codecs else (codecs[0] if len(codecs) == 1 else "mixed")
+    return files, size, codec
 
 
 def codec_audit(spark: SparkSession, roots: list[str]) -> DataFrame:
