@@ -141,15 +141,6 @@ def codec_audit(spark: SparkSession, roots: list[str]) -> DataFrame:
     return footer_codecs(listed)
 
 
-def file_codecs(spark: SparkSession, root: str) -> DataFrame:
-    """One row per codec found below ``root``: codec, files."""
-    audit = codec_audit(spark, [root])
-    return audit.groupBy("codec").agg(F.countDistinct("file_path").alias("files"))
-
-
 def single_codec(spark: SparkSession, root: str) -> str | None:
     """The codec every data file below ``root`` records, 'mixed' if several, None if no files."""
-    found = [r["codec"] for r in file_codecs(spark, root).collect()]
-    if not found:
-        return None
-    return found[0] if len(found) == 1 else "mixed"
+    return data_file_summary(spark, root)[2]
