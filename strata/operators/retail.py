@@ -65,15 +65,24 @@ def monthly_revenue_rollup(silver: DataFrame) -> DataFrame:
     return rolled.select("month", level.cast("int").alias("level"), "region", "city", "store_name", "orders", "revenue")
 
 
-def customer_rfm(silver: DataFrame) -> DataFrame:
-    """Recency, frequency and money per normalized customer, as of the last sale date in Silver."""
-    as_of = silver.select(F.max("sale_date")).scalar()
-    per = silver.groupBy("customer_email").agg(
+def customer_activity(silver: DataFrame) -> DataFrame:
+    """Per normalized customer: first and last sale date, sales and exact money spent."""
+    return silver.groupBy("customer_email").agg(
         F.min("sale_date").alias("first_date"),
         F.max("sale_date").alias("last_date"),
         F.count(F.lit(1)).alias("frequency"),
         exact_sum("net_amount", 2).alias("monetary"),
     )
+
+
+def customer_rfm(activity: DataFrame) -> DataFrame:
+    """Recency, frequency and money per customer, as of the last sale date of all customers.
+
+    ``activity`` is ``customer_activity(silver)``; it is read twice (for the
+    as-of date and for the rows), so checkpoint it when it is expensive.
+    """
+    per = activity
+    as_of = per.select(F.max("last_date")).scalar()
     return per.select(
         "customer_email", "first_date", "last_date",
         F.datediff(as_of, F.col("last_date")).cast("int").alias("recency_days"),
@@ -181,7 +190,8 @@ def monthly_revenue_rollup_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def customer_rfm_job(spark: SparkSession, base: str) -> DataFrame:
-    return customer_rfm(cleaned(spark, base))
+    """RFM from the per-customer aggregate, checkpointed so that Silver is computed once."""
+    return customer_rfm(customer_activity(cleaned(spark, base)).checkpoint())
 
 
 def top_items_by_region_job(spark: SparkSession, base: str) -> DataFrame:
@@ -193,7 +203,8 @@ def revenue_running_total_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def week_over_week_revenue_job(spark: SparkSession, base: str) -> DataFrame:
-    return week_over_week_revenue(marts.daily_revenue(cleaned(spark, base)))
+    """The daily mart is joined to itself, so it is checkpointed first and Silver is computed once."""
+    return week_over_week_revenue(marts.daily_revenue(cleaned(spark, base)).checkpoint())
 
 
 def customer_directory_job(spark: SparkSession, base: str) -> DataFrame:
