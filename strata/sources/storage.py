@@ -14,6 +14,7 @@ another codec.
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -122,7 +123,8 @@ def guard_target(target: str, sources: tuple[str, ...] | list[str] = ()) -> None
 
 
 def _strip_scheme(p: str) -> str:
-    return p[len("file:"):] if p.startswith("file:") else p
+    """Local paths compare without their 'file:' scheme and with one leading slash."""
+    return re.sub(r"^file:/*", "/", p) if p.startswith("file:") else p
 
 
 def write_dataset(
