@@ -10,6 +10,7 @@ from strata.plans import catalog
 from strata.sources.storage import UnsupportedCodec
 from strata.sources.tables import SHOP_ORDERS_DDL
 
+# Made-up orders for the test, with a NULL price, a malformed time text and an exact copy.
 ORDERS = [(1, 5, "Ковыльск", "Обувь", 10.5, 2, "2024-01-01 00:00:00", True),
           (2, 6, "Кедровск", "Бакалея", None, 1, " 2024-01-01", False),
           (2, 6, "Кедровск", "Бакалея", None, 1, " 2024-01-01", False)]
