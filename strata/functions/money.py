@@ -30,11 +30,6 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def as_decimal(col: Column | str, scale: int, precision: int = 18) -> Column:
-    """A double column holding ``scale`` decimal places, as an exact decimal."""
-    return _c(col).cast(DecimalType(precision, scale))
-
-
 def units(col: Column | str, scale: int) -> Column:
     """A double holding ``scale`` decimal places as an exact integer count of 10^-scale units."""
     return F.floor(_c(col) * (10 ** scale) + 0.5)

@@ -22,7 +22,7 @@ def parse_utc_time(text: Column | str) -> Column:
     return F.when(c.rlike(ORDER_TIME_PATTERN), parsed)
 
 
-def utc_text(seconds_since_epoch: Column) -> Column:
-    """An epoch second as UTC text 'yyyy-MM-dd HH:mm:ss', whatever the session time zone."""
-    ntz = F.timestamp_seconds(seconds_since_epoch)
-    return F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), ntz.cast("timestamp_ntz")), "yyyy-MM-dd HH:mm:ss")
+def tick_text(seconds: Column, start: str = "2024-01-01 00:00:00") -> Column:
+    """``start`` plus ``seconds`` as text 'yyyy-MM-dd HH:mm:ss', by wall-clock arithmetic with no time zone."""
+    origin = F.lit(start).cast("timestamp_ntz")
+    return F.date_format(F.timestamp_add("SECOND", seconds, origin), "yyyy-MM-dd HH:mm:ss")

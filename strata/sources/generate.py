@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.random import cents, mills, pick, uniform
+from strata.functions.random import cents, lognormal, mills, pick, uniform
+from strata.functions.time import tick_text
 from strata.sources.tables import read_table, table_path
 
 # Region (city) and product category labels of the order tables, indexed from 0.
@@ -76,24 +77,17 @@ def narrow_store_sales(spark: SparkSession, n: int, partitions: int | None = Non
     )
 
 
-def _order_text(seconds: F.Column) -> F.Column:
-    """2024-01-01 00:00:00 plus ``seconds``, as 'yyyy-MM-dd HH:mm:ss' (wall-clock arithmetic, no zone)."""
-    start = F.lit("2024-01-01 00:00:00").cast("timestamp_ntz")
-    return F.date_format(F.timestamp_add("SECOND", seconds, start), "yyyy-MM-dd HH:mm:ss")
-
-
 def random_orders(spark: SparkSession, n: int, step_seconds: int = 45, partitions: int | None = None) -> DataFrame:
     """Orders with random labels, log-normal(4, 1) prices and a text time every ``step_seconds``."""
     i = F.col("id")
-    z = F.sqrt(-2 * F.log(1 - uniform(4, i))) * F.cos(2 * 3.141592653589793 * uniform(5, i))
     return id_range(spark, n, partitions).select(
         i.alias("order_id"),
         (1 + F.floor(199 * uniform(1, i))).cast("bigint").alias("store_id"),
         pick(REGIONS, F.floor(7 * uniform(2, i))).alias("region"),
         pick(CATEGORIES, F.floor(7 * uniform(3, i))).alias("category"),
-        (F.floor(100 * F.exp(4 + z) + 0.5) / 100).alias("price"),
+        cents(lognormal(uniform(4, i), uniform(5, i), 4.0, 1.0)).alias("price"),
         (1 + F.floor(9 * uniform(6, i))).cast("int").alias("qty"),
-        _order_text(i * step_seconds).alias("order_date"),
+        tick_text(i * step_seconds).alias("order_date"),
         (uniform(7, i) < 0.5).alias("is_promo"),
     )
 
