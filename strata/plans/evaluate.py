@@ -24,7 +24,7 @@ from strata.functions.money import units
 from strata.plans import catalog
 from strata.plans.datasets import keep_report
 from strata.session import scratch_root
-from strata.sources.files import data_file_summary
+from strata.sources.files import dataset_summary
 from strata.sources.storage import (
     Layout,
     UnsupportedCodec,
@@ -58,19 +58,19 @@ def timed(action) -> float:
     return max(time.perf_counter() - started, 1e-6)
 
 
-def check_files(spark: SparkSession, path: str, codec: str) -> tuple[int, int]:
-    """(data files, bytes) below ``path``; fails when any footer names another codec than ``codec``."""
-    files, size, found = data_file_summary(spark, path)
+def check_files(spark: SparkSession, path: str, codec: str) -> tuple[int, int, int]:
+    """(data files, bytes, rows) below ``path``; fails when any footer names another codec than ``codec``."""
+    files, size, rows, found = dataset_summary(spark, path)
     if found not in (None, codec):
         raise UnsupportedCodec(f"{path}: footers carry {found}, requested {codec}")
-    return files, size
+    return files, size, rows
 
 
-def write_layout(df: DataFrame, path: str, layout: Layout) -> tuple[float, int, int]:
-    """Write one layout (overwriting) and check every footer's codec: (seconds, data files, bytes)."""
+def write_layout(df: DataFrame, path: str, layout: Layout) -> tuple[float, int, int, int]:
+    """Write one layout (overwriting) and check every footer's codec: (seconds, data files, bytes, rows)."""
     seconds = timed(lambda: write_dataset(df, path, layout.format, layout.codec, layout.level))
-    files, size = check_files(df.sparkSession, path, layout.codec)
-    return seconds, files, size
+    files, size, rows = check_files(df.sparkSession, path, layout.codec)
+    return seconds, files, size, rows
 
 
 def full_read_seconds(spark: SparkSession, path: str, fmt: str) -> float:
@@ -124,9 +124,8 @@ def spark_codec_benchmark(spark: SparkSession, base: str) -> DataFrame:
         for fmt, codec in BENCHMARK_LAYOUTS:
             layout = Layout.of(fmt, codec)
             path = f"{root}/{fmt}_{codec}"
-            write_s, files, size = write_layout(data, path, layout)
+            write_s, files, size, rows = write_layout(data, path, layout)
             back = read_dataset(spark, path, fmt)
-            rows = back.count()
             times = query_seconds(lambda: net_paid_sql(spark, path, fmt, f"t_{fmt}_{codec}"))
             first, nxt = first_next(times)
             same = _answer(net_paid_query(back)) == expected and rows == expected_rows
@@ -148,12 +147,11 @@ def _layout_trials(spark: SparkSession, df: DataFrame, root: str, layouts: list[
         if codec_available(spark, layout.format, layout.codec, root):
             path = f"{root}/{layout.label}"
             try:
-                rec["write_s"], _, rec["bytes"] = write_layout(df, path, layout)
+                rec["write_s"], _, rec["bytes"], rec["rows"] = write_layout(df, path, layout)
             except UnsupportedLevel:
                 results.append(rec)
                 continue
             rec["status"] = "ok"
-            rec["rows"] = read_dataset(spark, path, layout.format).count()
             rec["read_s"] = full_read_seconds(spark, path, layout.format)
             rec["path"] = path
         results.append(rec)
@@ -239,7 +237,7 @@ def table_codec_matrix(spark: SparkSession, base: str) -> DataFrame:
                 made.append(name)
                 write_s = catalog.timed_insert(spark, name, orders, layout.codec)
                 rows = spark.table(name).count()
-                files, size = check_files(spark, catalog.table_location(spark, name), layout.codec)
+                files, size, _ = check_files(spark, catalog.table_location(spark, name), layout.codec)
                 first, nxt = first_next(query_seconds(lambda: category_query(spark.table(name))))
                 out.append((layout.format, layout.codec, "ok", rows, size, files, places(write_s, 2),
                             places(first, 3), places(nxt, 3)))

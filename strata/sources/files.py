@@ -51,11 +51,11 @@ def footprint_values(spark: SparkSession, root: str) -> tuple[int, int]:
 
 
 AUDIT_SCHEMA = "file_path string, format string, codec string, chunks bigint"
-_FOOTER_SCHEMA = AUDIT_SCHEMA + ", file_size_in_bytes bigint, first_of_file boolean"
+_FOOTER_SCHEMA = AUDIT_SCHEMA + ", file_size_in_bytes bigint, num_rows bigint, first_of_file boolean"
 
 
 def _footer_rows(files: DataFrame) -> DataFrame:
-    """Footer codecs per file, with the file's size on its first row; files without chunks give a NULL codec."""
+    """Footer codecs per file, with the file's size and row count; files without chunks give a NULL codec."""
 
     def read_footers(batches):
         import pandas as pd
@@ -83,10 +83,10 @@ def _footer_rows(files: DataFrame) -> DataFrame:
                     if uri.endswith(".orc"):
                         orc = paorc.ORCFile(fh)
                         found = {label(orc.compression): max(orc.nstripes, 1) * len(orc.schema)}
-                        fmt = "orc"
+                        fmt, rows = "orc", orc.nrows
                     else:
                         meta = papq.ParquetFile(fh).metadata
-                        found = {}
+                        found, rows = {}, meta.num_rows
                         for g in range(meta.num_row_groups):
                             rg = meta.row_group(g)
                             for c in range(rg.num_columns):
@@ -94,10 +94,11 @@ def _footer_rows(files: DataFrame) -> DataFrame:
                                 found[k] = found.get(k, 0) + 1
                         fmt = "parquet"
                 if not found:
-                    out.append((uri, fmt, None, 0, int(size), True))
+                    out.append((uri, fmt, None, 0, int(size), int(rows), True))
                 for i, (k, v) in enumerate(found.items()):
-                    out.append((uri, fmt, k, int(v), int(size), i == 0))
-            yield pd.DataFrame(out, columns=["file_path", "format", "codec", "chunks", "file_size_in_bytes", "first_of_file"])
+                    out.append((uri, fmt, k, int(v), int(size), int(rows), i == 0))
+            yield pd.DataFrame(out, columns=["file_path", "format", "codec", "chunks", "file_size_in_bytes",
+                                             "num_rows", "first_of_file"])
 
     return files.select("file_path", "file_size_in_bytes").mapInPandas(read_footers, _FOOTER_SCHEMA)
 
@@ -115,20 +116,31 @@ def footer_codecs(files: DataFrame) -> DataFrame:
     return _footer_rows(files).filter(F.col("codec").isNotNull()).select("file_path", "format", "codec", "chunks")
 
 
-def data_file_summary(spark: SparkSession, root: str) -> tuple[int, int, str | None]:
-    """(data files, total bytes, codec) below ``root``, from one pass over the listing and footers.
+def dataset_summary(spark: SparkSession, root: str) -> tuple[int, int, int, str | None]:
+    """(data files, total bytes, rows, codec) below ``root``, from one pass over the listing and footers.
 
-    codec is the one every file records, 'mixed' when several appear, None without files.
-    The per-codec aggregate has one row per codec, so only those few rows reach the driver.
+    Rows are the counts recorded in the footers of the written files. codec is
+    the one every file records, 'mixed' when several appear, None without
+    files. The per-codec aggregate has one row per codec, so only those few
+    rows reach the driver.
     """
+    first = F.col("first_of_file")
     rows = (_footer_rows(list_files(spark, root)).groupBy("codec")
-            .agg(F.sum(F.col("first_of_file").cast("long")).alias("files"),
-                 F.sum(F.when(F.col("first_of_file"), F.col("file_size_in_bytes")).otherwise(0)).alias("bytes"))
+            .agg(F.sum(first.cast("long")).alias("files"),
+                 F.sum(F.when(first, F.col("file_size_in_bytes")).otherwise(0)).alias("bytes"),
+                 F.sum(F.when(first, F.col("num_rows")).otherwise(0)).alias("rows"))
             .collect())
     files = sum(int(r["files"] or 0) for r in rows)
     size = sum(int(r["bytes"] or 0) for r in rows)
+    count = sum(int(r["rows"] or 0) for r in rows)
     codecs = [r["codec"] for r in rows if r["codec"] is not None]
     codec = None if not codecs else (codecs[0] if len(codecs) == 1 else "mixed")
+    return files, size, count, codec
+
+
+def data_file_summary(spark: SparkSession, root: str) -> tuple[int, int, str | None]:
+    """(data files, total bytes, codec) below ``root``; see ``dataset_summary``."""
+    files, size, _, codec = dataset_summary(spark, root)
     return files, size, codec
 
 
