@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from strata.operators.compare import same_bag
 from strata.session import scratch_root
 from strata.sources.export import export_csv, read_csv_text
-from strata.sources.files import codec_audit, list_files, single_codec
+from strata.sources.files import codec_audit, dataset_summary, list_files, single_codec
 from strata.sources.storage import (
     UnsupportedCodec,
     codec_available,
@@ -44,8 +44,8 @@ def codec_roundtrip(spark: SparkSession, df: DataFrame, fmt: str, codecs: list[s
         codec = normalize_codec(fmt, requested)
         path = f"{root}/{fmt}_{requested}"
         write_dataset(df, path, fmt, codec)
-        back = read_dataset(spark, path, fmt)
-        out.append((requested, "ok", back.count(), same_bag(df, back), single_codec(spark, path)))
+        _, _, rows, footer = dataset_summary(spark, path)
+        out.append((requested, "ok", rows, same_bag(df, read_dataset(spark, path, fmt)), footer))
     return out
 
 
