@@ -1,7 +1,9 @@
 """Queries over a listing of the warehouse bucket: data files, footprints, formats and growth.
 
 A listing may repeat rows when its pages overlap; rows equal in ``object_key``
-are copies, so every query first keeps each key once.
+are copies, so every query keeps each key once. Because copies are whole-row
+copies, filters on the key run before that dedupe, where Spark pushes them
+into the Parquet scan, and only the columns a query needs are read.
 """
 
 from __future__ import annotations
@@ -16,9 +18,9 @@ from strata.sources.tables import read_table
 SMALL_FILE_BYTES = 1_000_000
 
 
-def objects(listing: DataFrame) -> DataFrame:
-    """Each stored object once."""
-    return listing.select("object_key", "size_bytes", "last_modified").distinct()
+def objects(listing: DataFrame, *cols: str) -> DataFrame:
+    """Each stored object once, with ``object_key`` and the given columns."""
+    return listing.select("object_key", *cols).distinct()
 
 
 def list_data_files(listing: DataFrame, prefix: str = "spark_bench/", suffixes: tuple[str, ...] = (".parquet", ".orc")) -> DataFrame:
@@ -27,12 +29,12 @@ def list_data_files(listing: DataFrame, prefix: str = "spark_bench/", suffixes:
     cond = F.lit(False)
     for s in suffixes:
         cond = cond | key.endswith(s)
-    return objects(listing).filter(key.startswith(prefix) & cond).select("object_key", "size_bytes")
+    return objects(listing.filter(key.startswith(prefix) & cond), "size_bytes")
 
 
 def data_files(listing: DataFrame) -> DataFrame:
     """Visible data files (.parquet, .orc, case-sensitive) with the folder holding each."""
-    return objects(listing).filter(is_data_file("object_key")).withColumn("folder", folder("object_key"))
+    return objects(listing.filter(is_data_file("object_key")), "size_bytes").withColumn("folder", folder("object_key"))
 
 
 def dataset_footprint(listing: DataFrame) -> DataFrame:
@@ -69,7 +71,7 @@ def storage_growth_daily(listing: DataFrame) -> DataFrame:
     The running total is a window over the per-day aggregate, so its single
     partition holds one row per calendar day, not one per object.
     """
-    daily = objects(listing).groupBy(utc_date("last_modified").alias("day")).agg(
+    daily = objects(listing, "size_bytes", "last_modified").groupBy(utc_date("last_modified").alias("day")).agg(
         F.count(F.lit(1)).alias("objects"), F.sum("size_bytes").cast("bigint").alias("bytes")
     )
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)

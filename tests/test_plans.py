@@ -36,3 +36,11 @@ def test_marts_push_filters_and_prune(spark, sf01):
 
 def test_files_exist(sf01):
     assert os.path.exists(os.path.join(sf01, "raw_sales.parquet"))
+
+
+def test_listing_filters_reach_the_scan(spark, sf01):
+    from strata.operators import warehouse
+
+    p = plan(warehouse.list_data_files(read_table(spark, sf01, "object_listing")))
+    assert "StringStartsWith(object_key,spark_bench/)" in p
+    assert "ReadSchema: struct<object_key:string,size_bytes:bigint>" in p
