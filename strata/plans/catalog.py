@@ -117,7 +117,7 @@ def describe(spark: SparkSession, name: str) -> list[tuple]:
     return [(i + 1, f.name, f.dataType.simpleString(), fmt, codec) for i, f in enumerate(cols)]
 
 
-def _demo_schema(spark: SparkSession, job: str) -> str:
+def demo_schema(spark: SparkSession, job: str) -> str:
     ensure_schema(spark, DEMO_SCHEMA, f"{scratch_root(spark, job)}/{DEMO_SCHEMA}.db")
     return DEMO_SCHEMA
 
@@ -134,7 +134,7 @@ def catalog_table_demo(spark: SparkSession, base: str) -> DataFrame:
     the table and its files are dropped.
     """
     root = scratch_root(spark, "catalog_table_demo")
-    schema = _demo_schema(spark, "catalog_table_demo")
+    schema = demo_schema(spark, "catalog_table_demo")
     name = f"{schema}.orders"
     drop_table(spark, name)
     create_table(spark, name, SHOP_ORDERS_DDL, "parquet", "zstd", root)
@@ -150,7 +150,7 @@ def catalog_table_demo(spark: SparkSession, base: str) -> DataFrame:
 
 def create_list_schemas(spark: SparkSession, base: str) -> DataFrame:
     """Ensure schema lakehouse, hold the order table as lakehouse.orders once, list the schemas."""
-    schema = _demo_schema(spark, "create_list_schemas")
+    schema = demo_schema(spark, "create_list_schemas")
     view = f"_strata_orders_{uuid.uuid4().hex[:10]}"
     read_table(spark, base, "shop_orders").createOrReplaceTempView(view)
     try:
@@ -166,7 +166,7 @@ def create_list_schemas(spark: SparkSession, base: str) -> DataFrame:
 def create_table_with_codec(spark: SparkSession, base: str, fmt: str = "orc", codec: str = "zstd") -> DataFrame:
     """Create an empty table typed like the order table with ``fmt`` and default ``codec``; describe it."""
     root = scratch_root(spark, "create_table_with_codec")
-    schema = _demo_schema(spark, "create_table_with_codec")
+    schema = demo_schema(spark, "create_table_with_codec")
     name = f"{schema}.{_unique('orders_typed')}"
     ddl = read_table(spark, base, "shop_orders").schema.toDDL()
     create_table(spark, name, ddl, fmt, codec, root)
@@ -176,7 +176,7 @@ def create_table_with_codec(spark: SparkSession, base: str, fmt: str = "orc", co
 def insert_select_positional(spark: SparkSession, base: str) -> DataFrame:
     """Create an empty order table and append every order by position; return the table's rows."""
     root = scratch_root(spark, "insert_select_positional")
-    schema = _demo_schema(spark, "insert_select_positional")
+    schema = demo_schema(spark, "insert_select_positional")
     name = f"{schema}.{_unique('orders_insert')}"
     orders = read_table(spark, base, "shop_orders")
     create_table(spark, name, SHOP_ORDERS_DDL, "parquet", "zstd", root)
@@ -188,7 +188,7 @@ def insert_select_positional(spark: SparkSession, base: str) -> DataFrame:
 def insert_with_codec(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame:
     """Default codec snappy; even ids inserted with zstd, odd ids with gzip (zlib for ORC); rows per footer codec."""
     root = scratch_root(spark, "insert_with_codec")
-    schema = _demo_schema(spark, "insert_with_codec")
+    schema = demo_schema(spark, "insert_with_codec")
     name = f"{schema}.{_unique('orders_codecs')}"
     orders = read_table(spark, base, "shop_orders")
     create_table(spark, name, SHOP_ORDERS_DDL, fmt, "snappy", root)
@@ -215,7 +215,7 @@ def drop_recreate(spark: SparkSession, name: str, ddl: str, fmt: str, codec: str
 def drop_recreate_table(spark: SparkSession, base: str) -> DataFrame:
     """Load the order table into a catalog table, then drop and recreate it empty; report the outcome."""
     root = scratch_root(spark, "drop_recreate_table")
-    schema = _demo_schema(spark, "drop_recreate_table")
+    schema = demo_schema(spark, "drop_recreate_table")
     name = f"{schema}.{_unique('orders_recreated')}"
     orders = read_table(spark, base, "shop_orders")
     create_table(spark, name, SHOP_ORDERS_DDL, "parquet", "snappy", root)
@@ -227,7 +227,7 @@ def drop_recreate_table(spark: SparkSession, base: str) -> DataFrame:
 def table_files_job(spark: SparkSession, base: str) -> DataFrame:
     """Load the order table into a catalog table and list its data files with their sizes."""
     root = scratch_root(spark, "table_files")
-    schema = _demo_schema(spark, "table_files")
+    schema = demo_schema(spark, "table_files")
     name = f"{schema}.{_unique('orders_files')}"
     create_table(spark, name, SHOP_ORDERS_DDL, "parquet", "zstd", root)
     insert(spark, name, read_table(spark, base, "shop_orders"))

@@ -220,7 +220,7 @@ def codec_level_writes(spark: SparkSession, base: str) -> DataFrame:
 def table_codec_matrix(spark: SparkSession, base: str) -> DataFrame:
     """A fresh catalog table per format and codec: rows, files, bytes, load time, first and repeated aggregate."""
     root = scratch_root(spark, "table_codec_matrix")
-    schema_name = catalog._demo_schema(spark, "table_codec_matrix")
+    schema_name = catalog.demo_schema(spark, "table_codec_matrix")
     orders = read_table(spark, base, "shop_orders").persist(StorageLevel.MEMORY_AND_DISK)
     out, made = [], []
     try:
@@ -254,7 +254,7 @@ def table_codec_matrix(spark: SparkSession, base: str) -> DataFrame:
 def store_sales_table_load(spark: SparkSession, base: str) -> DataFrame:
     """All wide store sales into a fresh ORC table inserted with zstd: size, files, load time, aggregate times."""
     root = scratch_root(spark, "store_sales_table_load")
-    schema_name = catalog._demo_schema(spark, "store_sales_table_load")
+    schema_name = catalog.demo_schema(spark, "store_sales_table_load")
     name = f"{schema_name}.store_sales_orc"
     sales = read_table(spark, base, "store_sales")
     catalog.drop_table(spark, name)
