@@ -4,7 +4,7 @@ Each stage is its own streaming query with its own checkpoint, reading the
 previous stage's output folder as a file stream::
 
     landing/ --bronze_stream--> bronze/sales (Parquet, snappy)
-    bronze/  --silver_stream--> silver/sales (ORC, zstd; loaded_at kept for lateness)
+    bronze/  --silver_stream--> silver/sales/batch_id=N (ORC, zstd; loaded_at kept for lateness)
     silver/  --hourly_stream--> gold/hourly_partials (+ late rows to gold/too_late)
     silver/  --daily_stream---> gold/daily (a versioned snapshot per batch)
 
@@ -14,14 +14,15 @@ in the state store, and the ``foreachBatch`` sinks write each batch to a
 folder named by its batch id with overwrite, so replaying a batch after a
 crash rewrites the same folder instead of adding to it.
 
-Silver dedupes across batches with ``applyInPandasWithState`` keyed by
-``sale_id``: the first batch that sees a key keeps the row with the least
-``loaded_at`` (ties by the least row over the other columns, NULLs first) and
-marks the key as seen; later copies and corrections are dropped whichever
-batch they arrive in. The state is partitioned by key in the state store, so
-each batch shuffles only its own rows, never the history. A key's rows reach
-the function as a stream of Arrow batches and only the running best row is
-kept, so a hot key is never held whole.
+Silver dedupes across batches with a streaming aggregate keyed by
+``sale_id`` in the JVM state store: per id the least row by ``loaded_at``
+(ties by the least row over the other columns, NULLs first) and the first and
+last batch that saw it. Each batch appends only the ids it saw first, so later
+copies and corrections never replace a kept sale, whichever batch they arrive
+in. The state is partitioned by key, so a batch shuffles only its own rows,
+never the history, and the partial aggregate collapses a hot id before the
+shuffle. The state holds every id ever seen, as exact deduplication needs; on
+a cluster use the RocksDB state store provider for it.
 """
 
 from __future__ import annotations
@@ -30,7 +31,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from strata.functions.money import unit_sum, units
@@ -73,37 +73,29 @@ def bronze_stream(spark: SparkSession, landing: str, target: str, checkpoint: st
 ORDER_AFTER_LOADED = ["store_id", "item_id", "quantity", "unit_price", "discount_pct", "sale_ts", "customer_email"]
 
 
-def first_seen(key, batches, state):
-    """Keep one row per sale id across batches: the earliest landed in the first batch that sees it."""
-    import pandas as pd
-
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    order = ["loaded_at"] + ORDER_AFTER_LOADED
-    best = None
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        cand = pdf.sort_values(order, na_position="first", kind="mergesort").head(1)
-        best = cand if best is None else pd.concat([best, cand]).sort_values(order, na_position="first", kind="mergesort").head(1)
-    if best is None:
-        return
-    state.update((True,))
-    yield best
-
-
-def dedupe_stream(raw: DataFrame) -> DataFrame:
-    """Stream of raw sales to one row per sale id over the whole stream."""
-    return raw.groupBy("sale_id").applyInPandasWithState(
-        first_seen, StructType.fromDDL(RAW_SALES_DDL), StructType.fromDDL("seen boolean"),
-        "append", GroupStateTimeout.NoTimeout,
-    )
+def first_seen_stream(raw: DataFrame) -> DataFrame:
+    """Streaming aggregate per sale id: the least row by loaded_at then the other columns, and when the id was
+    first and last seen.
+
+    ``current_timestamp()`` is the micro-batch's timestamp, which Spark keeps
+    in its offset log and reuses when a batch is replayed, so the two
+    timestamps tell, inside a batch, whether an id is new in it.
+    """
+    best = F.min(F.struct("loaded_at", *ORDER_AFTER_LOADED)).alias("_best")
+    return (raw.withColumn("_batch_ts", F.current_timestamp())
+            .groupBy("sale_id")
+            .agg(best, F.min("_batch_ts").alias("_first_ts"), F.max("_batch_ts").alias("_last_ts")))
+
+
+def new_sales(updated: DataFrame) -> DataFrame:
+    """From one batch of updated aggregates, the sales whose id was first seen in that batch, as raw rows."""
+    fresh = updated.filter(F.col("_first_ts") == F.col("_last_ts"))
+    cols = [F.col("sale_id")] + [F.col("_best")[c].alias(c) for c in ORDER_AFTER_LOADED] + [F.col("_best.loaded_at").alias("loaded_at")]
+    return fresh.select(*cols).select(*StructType.fromDDL(RAW_SALES_DDL).fieldNames())
 
 
 def clean_stream(deduped: DataFrame, stores: DataFrame) -> DataFrame:
-    """Filters, normalization, exact money and the store join on the deduped stream; loaded_at is kept."""
+    """Filters, normalization, exact money and the store join on deduped sales; loaded_at is kept."""
     kept = clean.normalize_and_price(deduped.filter(clean.valid_sale()))
     dim = stores.select("store_id", "store_name", "city", "region")
     return kept.join(dim, "store_id", "inner").select(*STREAM_SILVER_COLUMNS)
@@ -111,17 +103,28 @@ def clean_stream(deduped: DataFrame, stores: DataFrame) -> DataFrame:
 
 def silver_stream(spark: SparkSession, bronze: str, stores: DataFrame, target: str, checkpoint: str,
                   files_per_batch: int | None = None) -> StreamingQuery:
-    """Incremental Silver from the Bronze folder, appended as ORC with zstd."""
+    """Incremental Silver from the Bronze folder, appended per batch as ORC with zstd.
+
+    The first batch that sees a sale id keeps its earliest-landed row; later
+    copies and corrections only touch the state. Each batch's new sales are
+    cleaned, priced and enriched, and written to ``target/batch_id=<id>`` with
+    overwrite, so a replayed batch rewrites the same folder.
+    """
     reader = spark.readStream.schema(schema_of("raw_sales"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    out = clean_stream(dedupe_stream(reader.parquet(bronze)), stores)
-    return (out.writeStream.format("orc").option("compression", "zstd")
-            .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(availableNow=True).start(target))
+    updated = first_seen_stream(reader.parquet(bronze))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        out = clean_stream(new_sales(batch), stores)
+        out.write.mode("overwrite").option("compression", "zstd").orc(f"{target}/batch_id={batch_id}")
+
+    return (updated.writeStream.outputMode("update").foreachBatch(write)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def silver_schema(spark: SparkSession, silver: str) -> StructType:
+    """Schema of the streaming Silver folder, its ``batch_id`` partition column included."""
     return spark.read.orc(silver).schema
 
 
@@ -129,7 +132,7 @@ def _silver_source(spark: SparkSession, silver: str, schema: StructType, files_p
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.orc(silver)
+    return reader.orc(silver).drop("batch_id")
 
 
 def too_late(df: DataFrame) -> F.Column:

@@ -39,7 +39,7 @@ def _run(spark, root):
 
 
 def _results(spark, root):
-    return (spark.read.parquet(f"{root}/bronze"), spark.read.orc(f"{root}/silver"),
+    return (spark.read.parquet(f"{root}/bronze"), spark.read.orc(f"{root}/silver").drop("batch_id"),
             ingest.hourly_mart(spark, f"{root}/hourly"), ingest.daily_mart(spark, f"{root}/daily"),
             spark.read.parquet(f"{root}/late").drop("batch_id"))
 
