@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.money import amounts, exact_sum, units
+from strata.functions.money import amounts, exact_sum, unit_sum, units
 from strata.functions.text import normalize_email
 from strata.functions.time import utc_date
 from strata.operators import clean, marts
@@ -90,6 +90,30 @@ def customer_rfm(activity: DataFrame) -> DataFrame:
     )
 
 
+def customer_months(silver: DataFrame) -> DataFrame:
+    """Per normalized customer and calendar month with sales: sales and exact revenue in cents."""
+    return silver.groupBy("customer_email", F.trunc("sale_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("sales"), F.sum(units("net_amount", 2)).alias("cents"))
+
+
+def customer_cohorts(months: DataFrame) -> DataFrame:
+    """Retention by first-purchase month: per cohort month and months since it, active customers, sales, revenue.
+
+    ``months`` is ``customer_months(silver)``, one row per customer and active
+    month, so a shared e-mail that holds a large share of the sales is a
+    handful of rows here and the join to each customer's cohort is not skewed.
+    It is read twice, so checkpoint it when it is expensive.
+    """
+    cohort = months.groupBy("customer_email").agg(F.min("month").alias("cohort_month"))
+    joined = months.join(cohort, "customer_email")
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    return joined.groupBy("cohort_month", since.cast("int").alias("months_since")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("sales").cast("bigint").alias("sales"),
+        unit_sum(F.col("cents"), 2).alias("revenue"),
+    )
+
+
 def top_items_by_region(silver: DataFrame, k: int = 10) -> DataFrame:
     """Items ranked by revenue within each region; rank ties kept, so a region may give more than k rows."""
     per = silver.groupBy("region", "item_id").agg(
@@ -194,6 +218,11 @@ def customer_rfm_job(spark: SparkSession, base: str) -> DataFrame:
     return customer_rfm(customer_activity(cleaned(spark, base)).checkpoint())
 
 
+def customer_cohorts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Cohorts from the per-customer month aggregate, checkpointed so that Silver is computed once."""
+    return customer_cohorts(customer_months(cleaned(spark, base)).checkpoint())
+
+
 def top_items_by_region_job(spark: SparkSession, base: str) -> DataFrame:
     return top_items_by_region(cleaned(spark, base))
 
@@ -281,6 +310,17 @@ SELECT customer_email, min(sale_date) AS first_date, max(sale_date) AS last_date
 FROM silver GROUP BY customer_email
 """)
 
+CUSTOMER_COHORTS_SQL = _over_silver("""
+, m AS (SELECT customer_email, CAST(date_trunc('month', sale_date) AS DATE) AS month, net_amount FROM silver),
+c AS (SELECT customer_email, min(month) AS cohort_month FROM m GROUP BY customer_email)
+SELECT c.cohort_month,
+       CAST((year(m.month) - year(c.cohort_month)) * 12 + month(m.month) - month(c.cohort_month) AS INTEGER) AS months_since,
+       count(DISTINCT m.customer_email) AS customers, count(*) AS sales,
+       CAST(sum(CAST(m.net_amount AS DECIMAL(18, 2))) AS DOUBLE) AS revenue
+FROM m JOIN c USING (customer_email)
+GROUP BY 1, 2
+""")
+
 TOP_ITEMS_BY_REGION_SQL = _over_silver("""
 , per AS (
   SELECT region, item_id, coalesce(CAST(sum(CAST(net_amount AS DECIMAL(18, 2))) AS DOUBLE), 0.0) AS revenue,
