@@ -92,10 +92,11 @@ def publish(spark: SparkSession, src: DataFrame, dest: str, fmt: str, codec: str
             sources: list[str] = (), scratch: str | None = None) -> DataFrame:
     """Put ``src`` at ``dest`` as ``fmt`` with ``codec``, replacing what was there; return it as read back.
 
-    The layout is validated before anything is written, and every footer must
-    name the chosen codec afterwards.
+    The layout is validated before anything is written (by a one-row trial
+    write below ``scratch``, or below the shared checkpoint folder), and every
+    footer must name the chosen codec afterwards.
     """
-    layout = require_codec(spark, fmt, codec, scratch or dest.rstrip("/") + "_probe")
+    layout = require_codec(spark, fmt, codec, scratch or scratch_root(spark, "codec_probe"))
     guard_target(dest, list(sources))
     write_dataset(src, dest, layout.format, layout.codec, sources=sources)
     found = single_codec(spark, dest)
