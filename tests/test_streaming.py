@@ -1,6 +1,7 @@
 """Streaming jobs: a stop and restart from the checkpoints gives the one-run result; bad files stop the job."""
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -39,7 +40,7 @@ def _run(spark, root):
 
 
 def _results(spark, root):
-    return (spark.read.parquet(f"{root}/bronze"), spark.read.orc(f"{root}/silver").drop("batch_id"),
+    return (spark.read.parquet(f"{root}/bronze").drop("batch_id"), ingest.silver_rows(spark, f"{root}/silver"),
             ingest.hourly_mart(spark, f"{root}/hourly"), ingest.daily_mart(spark, f"{root}/daily"),
             spark.read.parquet(f"{root}/late").drop("batch_id"))
 
@@ -82,5 +83,46 @@ def test_file_breaking_the_schema_stops_the_job(spark):
     assert landed == 0
 
 
+def test_a_replayed_silver_batch_counts_once(spark):
+    root = tempfile.mkdtemp(prefix="strata-stream-crash-")
+    _land(spark, f"{root}/landing", FILES)
+    _run(spark, root)
+    before = [sorted(map(str, df.collect())) for df in _results(spark, root)]
+    commits = f"{root}/_ck/s/commits"
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    # The job died after it wrote the batch and before it noted that it had.
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(f"{commits}/{name}"):
+            os.remove(f"{commits}/{name}")
+    _run(spark, root)
+    assert [sorted(map(str, df.collect())) for df in _results(spark, root)] == before
+
+
+def test_a_row_that_landed_earlier_wins_when_it_arrives_late(spark):
+    # Made-up sales: the first file holds later versions of what the second one brings.
+    files = [[(1, 1, 10, 7, 5.0, 0.1, T, "a@x.org", T + 5 * H), (2, 1, 11, 1, 3.0, None, T, "b@x.org", T + 6 * H),
+              (None, 1, 11, 1, 9.0, 0.2, T, "n@x.org", T + 6 * H)],
+             [(1, 1, 10, 2, 5.0, 0.0, T + 30 * H, "a@x.org", T + H), (2, 1, 11, 0, 3.0, None, T, "b@x.org", T + H),
+              (None, 2, 11, 1, 4.0, 0.2, T, "n@x.org", T + H)]]
+    late, whole = (tempfile.mkdtemp(prefix="strata-stream-order-") for _ in range(2))
+    for part in files:
+        _land(spark, f"{late}/landing", [part])
+        _run(spark, late)
+    _land(spark, f"{whole}/landing", [files[0] + files[1]])
+    _run(spark, whole)
+    for a, b in list(zip(_results(spark, late), _results(spark, whole)))[:4]:
+        assert same_bag(a.select(*sorted(a.columns)), b.select(*sorted(b.columns)))
+    assert {r.sale_id: r.quantity for r in ingest.silver_rows(spark, f"{late}/silver").collect()} == {1: 2, None: 1}
+
+
+def test_file_with_other_columns_stops_the_job(spark):
+    root = tempfile.mkdtemp(prefix="strata-stream-columns-")
+    other = spark.createDataFrame(FILES[0], RAW_SALES_DDL).withColumnRenamed("unit_price", "price")
+    other.write.parquet(f"{root}/landing")
+    with pytest.raises(Exception, match="breaks the declared schema"):
+        ingest.run_available(ingest.bronze_stream(spark, f"{root}/landing", f"{root}/bronze", f"{root}/_ck"))
+    assert not os.path.exists(f"{root}/bronze")
+
+
 def test_stream_silver_columns(spark):
     assert ingest.STREAM_SILVER_COLUMNS[:-1] == clean.SILVER_COLUMNS
