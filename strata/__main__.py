@@ -6,7 +6,8 @@
 A job is ``<module>.<function>`` of a module under strata.plans,
 strata.operators or strata.sources, taking (spark, base). Writing jobs put
 their datasets below ``spark.checkpoint.dir``; pass ``--checkpoint-dir`` when
-the cluster does not set it.
+the cluster does not set it. The session is the one ``spark-submit`` configures;
+``--master local[8]`` runs a job on one machine.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 import argparse
 import importlib
 
-from strata.session import local_session
+from pyspark.sql import SparkSession
 
 PACKAGES = ("strata.plans", "strata.operators", "strata.sources")
 
@@ -31,6 +32,12 @@ def resolve(job: str):
     raise SystemExit(f"no job {job!r} in {', '.join(PACKAGES)}")
 
 
+def session(master: str | None) -> SparkSession:
+    """The submitted session in UTC, with its own master unless one is given."""
+    builder = SparkSession.builder.appName("strata").config("spark.sql.session.timeZone", "UTC")
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(prog="python -m strata", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="<module>.<function>, e.g. medallion.layer_report")
@@ -39,7 +46,7 @@ def main() -> None:
     parser.add_argument("--checkpoint-dir", help="shared folder for written datasets, when the cluster sets none")
     parser.add_argument("--master", default=None, help="Spark master for a local run, e.g. local[8]")
     args = parser.parse_args()
-    spark = local_session() if args.master is None else local_session(cores=int(args.master.strip("local[]") or 8))
+    spark = session(args.master)
     if args.checkpoint_dir:
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     resolve(args.job)(spark, args.base).show(args.rows, truncate=False)

@@ -37,10 +37,9 @@ def approx_quantiles(df: DataFrame, by: str, col: str, qs: tuple[float, ...] = (
     return agg.select(by, "n", *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
 
 
-def top_items(df: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` items with the most rows: item_id, est_rows (ties by the smaller item id)."""
-    counts = df.groupBy("item_id").agg(F.count(F.lit(1)).alias("est_rows"))
-    return counts.orderBy(F.col("est_rows").desc(), F.col("item_id")).limit(k)
+def top_items(df: DataFrame, k: int = 20, tracked: int = 10_000) -> DataFrame:
+    """The ``k`` items with the most rows: item_id, est_rows, from a sketch that tracks up to ``tracked`` items at a time."""
+    return df.agg(F.expr(f"approx_top_k(item_id, {k}, {tracked})").alias("top")).selectExpr("inline(top) as (item_id, est_rows)")
 
 
 def approx_distinct_customers(spark: SparkSession, base: str) -> DataFrame:

@@ -32,12 +32,15 @@ def promo_effect(orders: DataFrame) -> DataFrame:
 
 def region_category_cube(orders: DataFrame) -> DataFrame:
     """Orders, units and revenue for (region, category), each alone, and the grand total."""
-    return orders.cube("region", "category").agg(
+    finest = orders.groupBy("region", "category").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("qty").cast("bigint").alias("units"),
+        F.sum(units("price", 2) * F.col("qty").cast("long")).alias("cents"))
+    return finest.cube("region", "category").agg(
         (F.grouping("region") == 1).alias("region_all"),
         (F.grouping("category") == 1).alias("category_all"),
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("qty").cast("bigint").alias("units"),
-        _revenue().alias("revenue"),
+        F.sum("orders").alias("orders"),
+        F.sum("units").alias("units"),
+        unit_sum(F.col("cents"), 2).alias("revenue"),
     )
 
 

@@ -56,10 +56,11 @@ def monthly_revenue_rollup(silver: DataFrame) -> DataFrame:
     level = F.lit(None).cast("int")
     for gid, lv in sorted(levels.items(), reverse=True):
         level = F.when(F.col("_gid") == gid, F.lit(lv)).otherwise(level)
+    finest = silver.groupBy(F.trunc("sale_date", "month").alias("month"), "region", "city", "store_name").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(units("net_amount", 2)).alias("cents"))
     rolled = (
-        silver.withColumn("month", F.trunc("sale_date", "month"))
-        .rollup("month", "region", "city", "store_name")
-        .agg(F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("orders"), exact_sum("net_amount", 2).alias("revenue"))
+        finest.rollup("month", "region", "city", "store_name")
+        .agg(F.grouping_id().alias("_gid"), F.sum("orders").alias("orders"), unit_sum(F.col("cents"), 2).alias("revenue"))
         .filter(F.col("_gid") < 15)
     )
     return rolled.select("month", level.cast("int").alias("level"), "region", "city", "store_name", "orders", "revenue")

@@ -151,15 +151,10 @@ def catalog_table_demo(spark: SparkSession, base: str) -> DataFrame:
 def create_list_schemas(spark: SparkSession, base: str) -> DataFrame:
     """Ensure schema lakehouse, hold the order table as lakehouse.orders once, list the schemas."""
     schema = demo_schema(spark, "create_list_schemas")
-    view = f"_strata_orders_{uuid.uuid4().hex[:10]}"
-    read_table(spark, base, "shop_orders").createOrReplaceTempView(view)
-    try:
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {quote(schema + '.orders')} USING parquet "
-            f"TBLPROPERTIES ('{CODEC_PROPERTY}' = 'snappy') AS SELECT * FROM {view}"
-        )
-    finally:
-        spark.catalog.dropTempView(view)
+    name = f"{schema}.orders"
+    if not table_exists(spark, name):
+        create_table(spark, name, SHOP_ORDERS_DDL, "parquet", "snappy", scratch_root(spark, "create_list_schemas"))
+        insert(spark, name, read_table(spark, base, "shop_orders"))
     return schemas(spark)
 
 

@@ -19,6 +19,7 @@ from strata.sources.storage import (
     codec_available,
     guard_target,
     normalize_codec,
+    plain_file_path,
     read_dataset,
     require_codec,
     write_dataset,
@@ -125,7 +126,12 @@ def export_csv_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def file_codec_rows(spark: SparkSession, df_with_files: DataFrame, root: str) -> DataFrame:
-    """Rows per codec of the files a scan read: joins per-file row counts to footer codecs."""
-    per_file = df_with_files.select(F.col("_metadata.file_path").alias("file_path")).groupBy("file_path").count()
+    """Rows per codec of the files a scan read: joins per-file row counts to footer codecs.
+
+    A file that was read but has no footer codec fails the job instead of dropping its rows.
+    """
+    per_file = df_with_files.select(plain_file_path().alias("file_path")).groupBy("file_path").count()
     codecs = codec_audit(spark, [root]).select("file_path", "codec").distinct()
-    return per_file.join(codecs, "file_path").groupBy("codec").agg(F.sum("count").cast("bigint").alias("rows"))
+    unknown = F.raise_error(F.concat(F.lit("no codec found for "), "file_path"))
+    matched = per_file.join(codecs, "file_path", "left").withColumn("codec", F.coalesce("codec", unknown))
+    return matched.groupBy("codec").agg(F.sum("count").cast("bigint").alias("rows"))

@@ -54,8 +54,23 @@ AUDIT_SCHEMA = "file_path string, format string, codec string, chunks bigint"
 _FOOTER_SCHEMA = AUDIT_SCHEMA + ", file_size_in_bytes bigint, num_rows bigint, first_of_file boolean"
 
 
+def _object_store_options(spark: SparkSession) -> dict:
+    """The session's S3A settings (endpoint, keys, path style) in PyArrow's terms."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    endpoint = conf.get("fs.s3a.endpoint")
+    options = {"access_key": conf.get("fs.s3a.access.key"), "secret_key": conf.get("fs.s3a.secret.key"),
+               "session_token": conf.get("fs.s3a.session.token"), "region": conf.get("fs.s3a.endpoint.region")}
+    if endpoint:
+        scheme, _, host = endpoint.rpartition("://")
+        options["endpoint_override"] = host
+        options["scheme"] = scheme or ("https" if conf.getBoolean("fs.s3a.connection.ssl.enabled", True) else "http")
+        options["force_virtual_addressing"] = not conf.getBoolean("fs.s3a.path.style.access", False)
+    return {name: value for name, value in options.items() if value is not None}
+
+
 def _footer_rows(files: DataFrame) -> DataFrame:
     """Footer codecs per file, with the file's size and row count; files without chunks give a NULL codec."""
+    store = _object_store_options(files.sparkSession)
 
     def read_footers(batches):
         import pandas as pd
@@ -69,7 +84,9 @@ def _footer_rows(files: DataFrame) -> DataFrame:
                 while local.startswith("//"):
                     local = local[1:]
                 return pafs.LocalFileSystem().open_input_file(local)
-            fs, inner = pafs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+            if uri.startswith(("s3a://", "s3://")):
+                return pafs.S3FileSystem(**store).open_input_file(uri.split("://", 1)[1])
+            fs, inner = pafs.FileSystem.from_uri(uri)
             return fs.open_input_file(inner)
 
         def label(name: str) -> str:

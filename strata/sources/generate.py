@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.random import cents, lognormal, mills, pick, uniform
 from strata.functions.time import tick_text
+from strata.sources.storage import input_roots, plain_file_path
 from strata.sources.tables import read_table, table_path
 
 # Region (city) and product category labels of the order tables, indexed from 0.
@@ -133,12 +134,15 @@ def bernoulli(df: DataFrame, fraction: float, seed: int, row_key: F.Column) -> D
 def sample_file_rows(spark: SparkSession, path: str, fraction: float, seed: int) -> DataFrame:
     """A seeded Bernoulli sample of a Parquet dataset, the same rows for any partitioning.
 
-    Each row is identified by its file name and its position in that file, so
-    exact copies are decided separately and no shuffle is needed.
+    Each row is identified by its file's path below the dataset's root and its
+    position in that file, so exact copies are decided separately, as are rows of
+    files that share a name in different partition folders. No shuffle is needed.
     """
     df = spark.read.parquet(path)
     cols = df.columns
-    key = F.concat(F.col("_metadata.file_name"), F.lit(":"), F.col("_metadata.row_index").cast("string"))
+    below = F.substring(plain_file_path(), F.lit(len(input_roots(df)[0]) + 2), F.lit(2**31 - 1))
+    file = F.when(below == "", F.col("_metadata.file_name")).otherwise(below)
+    key = F.concat(file, F.lit(":"), F.col("_metadata.row_index").cast("string"))
     return bernoulli(df, fraction, seed, key).select(*cols)
 
 

@@ -18,7 +18,8 @@ import re
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 FORMATS = ("parquet", "orc")
 
@@ -115,6 +116,22 @@ def same_or_inside(path: str, other: str) -> bool:
     return a.startswith(b) or b.startswith(a)
 
 
+def input_roots(df: DataFrame) -> list[str]:
+    """The root folders of all files that ``df`` reads, from its analyzed plan."""
+    leaves, roots = df._jdf.queryExecution().analyzed().collectLeaves(), []
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            paths = leaf.relation().location().rootPaths()
+            roots += [paths.apply(k).toString() for k in range(paths.size())]
+    return roots
+
+
+def plain_file_path(column: str = "_metadata.file_path") -> Column:
+    """A scanned file's path without URL escapes, as file listings spell it."""
+    return F.url_decode(F.replace(F.col(column), F.lit("+"), F.lit("%2B")))
+
+
 def guard_target(target: str, sources: tuple[str, ...] | list[str] = ()) -> None:
     """Refuse a target folder that is, holds or lies inside one of the input paths."""
     for src in sources:
@@ -139,11 +156,12 @@ def write_dataset(
 ) -> None:
     """Write ``df`` to ``path`` as ``fmt`` with ``codec``; overwrite replaces earlier contents.
 
-    Errors from the writer surface as they are. ``files`` optionally fixes the
+    A ``path`` that overlaps a folder ``df`` reads, or one of ``sources``, is
+    refused before anything is touched. Errors from the writer surface as they are. ``files`` optionally fixes the
     number of output files (without it each task writes its own file).
     """
     layout = Layout.of(fmt, codec, level)
-    guard_target(path, sources)
+    guard_target(path, [*sources, *input_roots(df)])
     opts = {"compression": writer_codec(layout.format, layout.codec), **level_options(layout.format, layout.codec, level)}
     out = df if files is None else df.repartition(files)
     out.write.mode(mode).format(layout.format).options(**opts).save(path)
@@ -153,11 +171,18 @@ def read_dataset(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     return spark.read.format(normalize_format(fmt)).load(path)
 
 
+# What the error of a writer without the codec's library says.
+_MISSING_LIBRARY = re.compile(r"Class \S*Codec was not found|ClassNotFoundException|NoClassDefFoundError|UnsatisfiedLinkError|native \w+ library not available")
+
 _SUPPORT_CACHE: dict[tuple[str, str, str], bool] = {}
 
 
 def codec_available(spark: SparkSession, fmt: str, codec: str, scratch: str) -> bool:
-    """Whether the cluster can write ``fmt`` with ``codec``, by a one-row trial write under ``scratch``."""
+    """Whether the cluster can write ``fmt`` with ``codec``, by a one-row trial write under ``scratch``.
+
+    Only a missing codec library means no; any other error of the trial is raised
+    and says nothing about the codec.
+    """
     f = normalize_format(fmt)
     try:
         c = normalize_codec(f, codec)
@@ -169,7 +194,9 @@ def codec_available(spark: SparkSession, fmt: str, codec: str, scratch: str) ->
         try:
             spark.range(1).write.mode("overwrite").format(f).option("compression", writer_codec(f, c)).save(probe)
             _SUPPORT_CACHE[key] = True
-        except Exception:
+        except Exception as error:
+            if not _MISSING_LIBRARY.search(str(error)):
+                raise
             _SUPPORT_CACHE[key] = False
     return _SUPPORT_CACHE[key]
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.plans import catalog
+from strata.sources.files import footer_codecs
 from strata.sources.storage import UnsupportedCodec
 from strata.sources.tables import SHOP_ORDERS_DDL
 
@@ -78,3 +79,14 @@ def test_drop_removes_files_and_tolerates_absence(spark, schema):
     assert any(f.endswith(".parquet") for f in os.listdir(location))
     assert catalog.drop_recreate(spark, t, SHOP_ORDERS_DDL, "parquet", "snappy", root)[1:] == (True, 0, 0)
     assert catalog.describe(spark, t)[0] == (1, "order_id", "bigint", "parquet", "snappy")
+
+
+def test_the_order_table_has_the_codec_it_states_and_holds_rows_once(spark, sf001):
+    spark.conf.set("spark.sql.parquet.compression.codec", "zstd")
+    try:
+        names = [{r[0] for r in catalog.create_list_schemas(spark, sf001).collect()} for _ in range(2)]
+    finally:
+        spark.conf.unset("spark.sql.parquet.compression.codec")
+    assert names[0] == names[1] and "lakehouse" in names[0]
+    assert spark.table("lakehouse.orders").count() == spark.read.parquet(f"{sf001}/shop_orders.parquet").count()
+    assert {r.codec for r in footer_codecs(catalog.table_files(spark, "lakehouse.orders")).collect()} == {"snappy"}

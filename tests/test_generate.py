@@ -2,6 +2,7 @@
 
 import math
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
@@ -89,3 +90,15 @@ def test_sample_reads_only_its_own_columns(spark):
     path = _written(spark, 100, 1)
     assert G.sample_file_rows(spark, path, 0.5, 1).columns == ["k", "v"]
     assert os.path.isdir(path)
+
+
+def test_sampled_rows_of_partition_folders_are_independent(spark, tmp_path):
+    spark.range(4000).coalesce(1).write.parquet(f"{tmp_path}/once")
+    part = next(f for f in os.listdir(f"{tmp_path}/once") if f.endswith(".parquet"))
+    for store in (1, 2):
+        os.makedirs(f"{tmp_path}/set/store={store}")
+        shutil.copy(f"{tmp_path}/once/{part}", f"{tmp_path}/set/store={store}/part-0.parquet")
+    rows = G.sample_file_rows(spark, f"{tmp_path}/set", 0.05, 3).collect()
+    one, two = ({r.id for r in rows if r.store == s} for s in (1, 2))
+    assert 120 < len(one) < 290 and 120 < len(two) < 290
+    assert len(one & two) < 40

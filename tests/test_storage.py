@@ -7,7 +7,7 @@ import tempfile
 import pytest
 
 from strata.operators.compare import same_bag
-from strata.plans.datasets import codec_roundtrip
+from strata.plans.datasets import codec_roundtrip, file_codec_rows
 from strata.sources import storage
 from strata.sources.export import export_csv, read_csv_text
 from strata.sources.files import footprint_values, list_files, single_codec
@@ -108,3 +108,28 @@ def test_csv_export_is_byte_identical(spark, scratch):
     assert back["1"] == "Магазин «Берёзка» "
     assert back["3"] == "a,b \"quoted\"\nnext line"
     assert back["2"] is None
+
+
+def test_a_dataset_cannot_overwrite_what_it_reads(spark, scratch):
+    path = f"{scratch}/in place"
+    storage.write_dataset(spark.range(50).toDF("id"), path, "parquet", "snappy")
+    before = sorted(os.listdir(path))
+    with pytest.raises(ValueError, match="overlaps input"):
+        storage.write_dataset(spark.read.parquet(path).filter("id > 3"), path, "parquet", "snappy")
+    assert sorted(os.listdir(path)) == before
+
+
+def test_a_failed_trial_write_says_nothing_about_the_codec(spark, scratch):
+    storage._SUPPORT_CACHE.clear()
+    with open(f"{scratch}/file", "w", encoding="utf-8") as fh:
+        fh.write("not a folder")
+    with pytest.raises(Exception):
+        storage.codec_available(spark, "parquet", "snappy", f"{scratch}/file")
+    assert storage.codec_available(spark, "parquet", "snappy", scratch)
+
+
+def test_rows_per_codec_under_a_path_that_needs_escapes(spark, scratch):
+    root = f"{scratch}/a b+c%20d"
+    spark.range(30).write.option("compression", "zstd").parquet(root)
+    spark.range(12).write.mode("append").option("compression", "gzip").parquet(root)
+    assert {r.codec: r.rows for r in file_codec_rows(spark, spark.read.parquet(root), root).collect()} == {"zstd": 30, "gzip": 12}
