@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.common import batches_of, held_out, read_documents, text_bytes
+from strata.llm.common import Workspace, batches_of, held_out, read_documents, text_bytes
 
 #: Families of common languages by ISO 639-1 code; any other label is a family of its own.
 FAMILIES = {
@@ -110,6 +110,8 @@ def train_languages(docs: DataFrame, most: int = 1500, id_col: str = "doc_id", t
     """
     labelled = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null")
     sizes = labelled.groupBy("lang").count().select(F.col("lang").alias("_lang"), (F.lit(float(most)) / F.col("count")).alias("_share"))
+    # Written first, so that its true size decides the join and texts need not be shuffled.
+    sizes = Workspace(docs.sparkSession, "language").keep(sizes, "shares")
     drawn = F.pmod(F.xxhash64(F.lit("sample"), F.col("doc_id")), F.lit(1_000_000)) < F.col("_share") * 1_000_000
     rows = labelled.join(sizes, (F.col("lang") == F.col("_lang")) & drawn).where(F.col("text").rlike(r"\p{L}")).select("lang", text_bytes().alias("text"))
 
