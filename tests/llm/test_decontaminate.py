@@ -28,7 +28,7 @@ def test_matches_a_comparison_of_all_windows(spark):
     some = lambda n: [rng.choice(vocabulary) for _ in range(n)]
     items = [" ".join(some(n)) for n in (12, 25, 40, 59, 120)] + ["a few words", "the the the the the the the the", None, ""]
     texts = [None, "", "a few words", "a few words more", "the " * 500, " ".join(some(20_000))]
-    for item in items[:5] * 6:
+    for item in items[:5] * 14:
         words = item.split()
         for _ in range(rng.randint(0, 3)):
             words[rng.randrange(len(words))] = "changed"

@@ -1,6 +1,7 @@
 """Quality scores rank documents kept from training, and odd texts have a defined score."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from strata.llm.common import held_out
 from strata.llm.quality import document_quality, document_statistics, isotonic, score_quality, train_quality
@@ -35,5 +36,5 @@ def test_isotonic_pools_are_the_best_rising_fit():
 def test_every_fifth_document_or_so_is_held_out(spark):
     import zlib
 
-    got = spark.range(500).select("id", held_out(spark.range(1).id).alias("out")).collect()
+    got = spark.range(500).select("id", held_out(F.col("id")).alias("out")).collect()
     assert all(r.out == (zlib.crc32(str(r.id).encode()) % 5 == 0) for r in got)
