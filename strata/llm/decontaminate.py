@@ -6,7 +6,8 @@ The comparison has three steps, all DataFrame expressions:
 1. Where a window is similar enough, it holds at least one of a few shingles of
    the item: with similarity s, a share of 1 - s of the item's shingles may be
    missing, so one shingle more than that is looked up. Each one found places a
-   window. Windows with the same words are compared once, however many
+   window, and others displaced by up to as many words as shingles may be
+   missing, since words may have been put in or left out before it. Windows with the same words are compared once, however many
    documents hold them.
 2. Window and item are reduced to 64-bit SimHash fingerprints over their words.
    Fingerprints are cut into four blocks; of two that differ in up to 15 bits,
@@ -59,10 +60,12 @@ def place_windows(docs: DataFrame, items: DataFrame, width: int, similarity: flo
     """Windows (doc_id, start, words) of the documents where a similar item may lie."""
     missing = F.floor(F.size("shingles") * F.lit(1 - similarity) + F.lit(1e-9)).cast("int")
     placed = F.transform("shingles", lambda hash, at: F.struct(hash.alias("hash"), at.alias("offset")))
-    seeds = items.select(F.size("words").alias("length"), F.explode(F.slice(F.array_sort(placed), F.lit(1), missing + 1)).alias("seed"))
-    seeds = seeds.select("length", "seed.*").distinct()
+    seeds = items.select(F.size("words").alias("length"), missing.alias("missing"), F.explode(F.slice(F.array_sort(placed), F.lit(1), missing + 1)).alias("seed"))
+    seeds = seeds.select("length", "missing", "seed.*").distinct()
     found = docs.select("doc_id", F.posexplode(shingles_of(words_of("text"), width)).alias("at", "hash")).join(seeds, "hash")
-    return found.select("doc_id", (F.col("at") - F.col("offset")).alias("start"), F.col("length").alias("words")).distinct()
+    placed = found.select("doc_id", (F.col("at") - F.col("offset")).alias("start"), F.col("length").alias("words"), "missing").distinct()
+    displaced = F.explode(F.sequence(F.col("start") - F.col("missing"), F.col("start") + F.col("missing"))).alias("start")
+    return placed.select("doc_id", displaced, "words").where(F.col("start") + F.col("words") > 0).distinct()
 
 
 def find_items(
