@@ -13,6 +13,11 @@ suffixes to the right and the reversed prefixes to the left are sorted, first by
 multikey quicksort to a shallow depth, then with blind tries where the order is
 still open. Both orders come with the lengths of common prefixes. Two strings
 are equal where the text agrees far enough on either side of the anchor.
+
+Some anchors are very common: a licence line, or a phrase of 20 bytes in a third
+of all texts. Before such anchors are sorted, copies that also agree in all text
+around them are taken out, and the rest is told apart by more and more of the text
+that all its strings share, until a task can hold each part.
 """
 
 from __future__ import annotations
@@ -33,6 +38,8 @@ GRAM = 20
 SHALLOW_WORDS = 4
 #: Anchors that one task sorts.
 ANCHORS_PER_BLOCK = 60_000
+#: Anchors with the same text that are sorted together; more are told apart by the text around them.
+CROWDED = 20_000
 
 
 def anchors(text: bytes, least: int) -> tuple[np.ndarray, ...]:
@@ -138,7 +145,7 @@ def deep_shallow_sort(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def repeated_strings(found: pd.DataFrame, least: int) -> pd.DataFrame:
     """The spans (doc_id, begin, end) covered by strings that start earlier too, among anchors with equal hashes."""
-    found = found.drop_duplicates(["doc_id", "place"]).sort_values(["doc_id", "place"], ignore_index=True)
+    found = found.drop_duplicates(["doc_id", "place", "first"]).sort_values(["doc_id", "place"], ignore_index=True)
     n, before = len(found), least - GRAM
     right, left = np.zeros((n, least), np.uint8), np.zeros((n, before), np.uint8)
     place, first, last = (found[c].to_numpy() for c in ("place", "first", "last"))
@@ -163,6 +170,40 @@ def repeated_strings(found: pd.DataFrame, least: int) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": found.doc_id.to_numpy()[row], "begin": place[row] - high + 1, "end": place[row] - low + least})
 
 
+def narrowed(strings: DataFrame, starts: int, least: int) -> DataFrame:
+    """Divide the strings of each anchor into bands of ``starts`` neighbouring starts, keyed by the text that all of a band share."""
+    bands = strings.withColumn("low", F.explode(F.sequence(F.lit(0), F.lit(least - GRAM), F.lit(starts))))
+    bands = bands.withColumn("from", F.greatest("first", F.expr(f"place - low - {starts - 1}"))).withColumn("to", F.least("last", F.expr("place - low")))
+    return bands.where(F.col("from") <= F.col("to")).select(
+        F.xxhash64("low", F.expr(f"substring(text, cast(place - low - first as int) + 1, {least - starts + 1})")).alias("key"),
+        "doc_id", "place", F.col("from").alias("first"), F.col("to").alias("last"),
+        F.expr(f"substring(text, cast(from - first as int) + 1, cast(to - from as int) + {least})").alias("text"),
+    )
+
+
+def without_crowds(work: Workspace, strings: DataFrame, least: int) -> tuple[DataFrame, DataFrame | None]:
+    """Divide ``strings`` until no key is crowded; also returns the spans found to be repeats on the way.
+
+    In the last step a band is a single string, of which only the earliest stays,
+    so every crowd ends however common a passage is.
+    """
+    settled, repeats = None, None
+    for starts in (least - GRAM + 1, 9, 1):
+        crowded = work.keep(strings.groupBy("key").count().where(F.col("count") > CROWDED).select("key"), "crowded")
+        if crowded.isEmpty():
+            break
+        calm = strings.join(crowded, "key", "left_anti")
+        settled = settled.union(calm) if settled else calm
+        bands = narrowed(strings.join(crowded, "key", "left_semi"), starts, least)
+        bands = work.keep(bands.withColumn("same", F.md5(F.concat("text", (F.col("place") - F.col("first")).cast("string").cast("binary")))), "bands")
+        earliest = bands.groupBy("same").agg(F.min(F.struct("doc_id", "place")).alias("earliest"))
+        bands = work.keep(bands.join(earliest, "same").withColumn("repeat", F.struct("doc_id", "place") > F.col("earliest")).drop("same", "earliest"), "judged")
+        found = bands.where("repeat").select("doc_id", F.col("first").alias("begin"), (F.col("last") + least).alias("end"))
+        repeats = repeats.union(found) if repeats else found
+        strings = bands.where("not repeat").drop("repeat")
+    return (settled.union(strings) if settled else strings), repeats
+
+
 def repeated_spans(work: Workspace, docs: DataFrame, least: int) -> DataFrame:
     """Spans (doc_id, begin, end), which may overlap, that cover all repeated bytes of ``docs`` (doc_id, text as bytes)."""
     # A copy of a whole document repeats it from end to end, so only its first copy is searched.
@@ -176,18 +217,27 @@ def repeated_spans(work: Workspace, docs: DataFrame, least: int) -> DataFrame:
             for doc, text in zip(ids.to_pylist(), texts):
                 h, place, first, last = anchors(text.as_py(), least)
                 if len(h):
-                    yield pa.record_batch({"doc_id": np.full(len(h), doc), "hash": h, "place": place, "first": first, "last": last})
-
-    places = docs.mapInArrow(find, "doc_id long, hash long, place long, first long, last long").join(copies.select("doc_id"), "doc_id", "left_anti")
-    places = places.withColumn("times", F.count("*").over(Window.partitionBy("hash"))).where("times > 1")
-    places = work.keep(places.groupBy("doc_id").agg(F.collect_set(F.struct("hash", "place", "first", "last")).alias("anchors")), "anchors")
-    blocks = max(1, (places.agg(F.sum(F.size("anchors"))).first()[0] or 0) // ANCHORS_PER_BLOCK)
-
-    around = F.expr(f"substring(text, cast(anchor.first as int) + 1, cast(anchor.last - anchor.first as int) + {least})")
-    texts = docs.join(places, "doc_id").select("doc_id", "text", F.explode("anchors").alias("anchor"))
-    texts = texts.select(F.pmod("anchor.hash", F.lit(blocks)).alias("block"), "doc_id", "anchor.place", "anchor.first", "anchor.last", around.alias("text"))
-    spans = texts.groupBy("block").applyInPandas(lambda found: repeated_strings(found, least), "doc_id long, begin long, end long")
-    return spans.union(copies.select("doc_id", F.lit(0).cast("long"), "size"))
+                    columns = {"place": place, "most": place - first, "fewest": place - last}
+                    yield pa.record_batch({"doc_id": np.full(len(h), doc), "hash": h} | {c: v.astype(np.int32) for c, v in columns.items()})
+
+    # ``most`` and ``fewest`` are the bytes before the anchor in the first and the last of its strings.
+    places = docs.mapInArrow(find, "doc_id long, hash long, place int, most int, fewest int").join(copies.select("doc_id"), "doc_id", "left_anti")
+    places = work.keep(places, "places")
+    places = places.join(places.groupBy("hash").count().where("count > 1").select("hash"), "hash")
+    places = work.keep(places.groupBy("doc_id").agg(F.collect_set(F.struct("hash", "place", "most", "fewest")).alias("anchors")), "anchors")
+
+    around = F.expr(f"substring(text, anchor.place - anchor.most + 1, anchor.most - anchor.fewest + {least})")
+    strings = docs.join(places, "doc_id").select("doc_id", "text", F.explode("anchors").alias("anchor")).select(
+        F.col("anchor.hash").alias("key"), "doc_id", F.col("anchor.place").cast("long").alias("place"),
+        F.expr("cast(anchor.place - anchor.most as long)").alias("first"), F.expr("cast(anchor.place - anchor.fewest as long)").alias("last"),
+        around.alias("text"),
+    )
+    strings, repeats = without_crowds(work, work.keep(strings, "strings"), least)
+    blocks = max(1, strings.count() // ANCHORS_PER_BLOCK)
+    strings = strings.withColumn("block", F.pmod("key", F.lit(blocks)))
+    spans = strings.groupBy("block").applyInPandas(lambda found: repeated_strings(found, least), "doc_id long, begin long, end long")
+    spans = spans.union(copies.select("doc_id", F.lit(0).cast("long"), "size"))
+    return spans.union(repeats) if repeats else spans
 
 
 def remove_repeats(docs: DataFrame, least: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -3,7 +3,9 @@
 import random
 
 import numpy as np
+import pytest
 
+from strata.llm import repeats
 from strata.llm.repeats import anchors, deep_shallow_sort, remove_repeats
 
 
@@ -21,7 +23,9 @@ def plain_removal(docs: dict[int, bytes], least: int) -> dict[int, tuple]:
     return out
 
 
-def test_matches_a_search_of_every_string(spark):
+@pytest.mark.parametrize("crowded", [repeats.CROWDED, 3])
+def test_matches_a_search_of_every_string(spark, monkeypatch, crowded):
+    monkeypatch.setattr(repeats, "CROWDED", crowded)
     rng = random.Random(3)
     some = lambda n: "".join(rng.choice("abcdeé \n") for _ in range(n))
     passages = [some(n) for n in (99, 100, 101, 130, 400, 1500)]
