@@ -196,7 +196,7 @@ def without_crowds(work: Workspace, strings: DataFrame, least: int) -> tuple[Dat
         settled = settled.union(calm) if settled else calm
         bands = narrowed(strings.join(crowded, "key", "left_semi"), starts, least)
         bands = work.keep(bands.withColumn("same", F.md5(F.concat("text", (F.col("place") - F.col("first")).cast("string").cast("binary")))), "bands")
-        earliest = bands.groupBy("same").agg(F.min(F.struct("doc_id", "place")).alias("earliest"))
+        earliest = work.keep(bands.groupBy("same").agg(F.min(F.struct("doc_id", "place")).alias("earliest")), "earliest")
         bands = work.keep(bands.join(earliest, "same").withColumn("repeat", F.struct("doc_id", "place") > F.col("earliest")).drop("same", "earliest"), "judged")
         found = bands.where("repeat").select("doc_id", F.col("first").alias("begin"), (F.col("last") + least).alias("end"))
         repeats = repeats.union(found) if repeats else found
@@ -206,10 +206,12 @@ def without_crowds(work: Workspace, strings: DataFrame, least: int) -> tuple[Dat
 
 def repeated_spans(work: Workspace, docs: DataFrame, least: int) -> DataFrame:
     """Spans (doc_id, begin, end), which may overlap, that cover all repeated bytes of ``docs`` (doc_id, text as bytes)."""
+    # What is grouped below is written before it is joined, since Spark splits a common key only in joins of plain tables.
     # A copy of a whole document repeats it from end to end, so only its first copy is searched.
     digests = docs.select("doc_id", F.octet_length("text").cast("long").alias("size"), F.sha2("text", 256).alias("digest")).where(F.col("size") >= least)
     digests = work.keep(digests, "digests")
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    firsts = work.keep(firsts, "firsts")
     copies = work.keep(digests.join(firsts, "digest").where("doc_id > first").select("doc_id", "size").distinct(), "copies")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,7 +225,7 @@ def repeated_spans(work: Workspace, docs: DataFrame, least: int) -> DataFrame:
     # ``most`` and ``fewest`` are the bytes before the anchor in the first and the last of its strings.
     places = docs.mapInArrow(find, "doc_id long, hash long, place int, most int, fewest int").join(copies.select("doc_id"), "doc_id", "left_anti")
     places = work.keep(places, "places")
-    places = places.join(places.groupBy("hash").count().where("count > 1").select("hash"), "hash")
+    places = places.join(work.keep(places.groupBy("hash").count().where("count > 1").select("hash"), "repeated"), "hash")
     places = work.keep(places.groupBy("doc_id").agg(F.collect_set(F.struct("hash", "place", "most", "fewest")).alias("anchors")), "anchors")
 
     around = F.expr(f"substring(text, anchor.place - anchor.most + 1, anchor.most - anchor.fewest + {least})")
