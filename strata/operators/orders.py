@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.money import exact_sum, half_up_mean, unit_sum, units
-from strata.functions.time import parse_utc_time, utc_date
+from strata.functions.time import MICROS_PER_DAY, parse_utc_time, utc_date
 from strata.sources.tables import read_table
 
 
@@ -50,6 +50,37 @@ def order_time_parse(orders: DataFrame) -> DataFrame:
     return orders.select("order_id", "order_date", ts.alias("order_ts")).withColumn("order_day", utc_date("order_ts"))
 
 
+def known_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each order once with its customer and time in microseconds; without either it drops out."""
+    orders = orders.select("order_id", "category", "is_promo", F.unix_micros(parse_utc_time("order_date")).alias("placed"))
+    customers = customers.filter("customer_id IS NOT NULL").dropDuplicates(["order_id"])
+    return orders.filter("placed IS NOT NULL").dropDuplicates(["order_id"]).join(customers, "order_id").select(
+        "customer_id", "category", "is_promo", "placed")
+
+
+def promo_repeat_buying(known: DataFrame, days: int = 30) -> DataFrame:
+    """How often customers order again within ``days`` of a promoted and of a regular order, per category.
+
+    Time is cut into periods of ``days``. The next order within that time lies
+    in the order's own period or the one after, so the last order of the first and
+    the earliest of the second decide. Both are plain aggregates, and a customer
+    with very many orders needs no sorting. Orders too young to have had their
+    full time are left out. ``known`` is ``known_orders(...)``; it is read three
+    times, so checkpoint it when it is expensive.
+    """
+    length = days * MICROS_PER_DAY
+    period = F.floor(F.col("placed") / F.lit(length)).cast("long")
+    dated = known.withColumn("period", period)
+    own = dated.select("customer_id", "period", F.col("placed").alias("own"), F.lit(None).cast("long").alias("following"))
+    following = dated.select("customer_id", F.col("period") - 1, F.lit(None).cast("long"), "placed")
+    bounds = own.union(following).groupBy("customer_id", "period").agg(F.max("own").alias("last_own"), F.min("following").alias("first_following"))
+    again = (F.col("last_own") > F.col("placed")) | (F.col("first_following") <= F.col("placed") + length)
+    latest = known.select(F.max("placed")).scalar()
+    return dated.filter(F.col("placed") <= latest - length).join(bounds, ["customer_id", "period"]).groupBy("category", "is_promo").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if(F.coalesce(again, F.lit(False))).alias("repeat_orders"),
+    ).withColumn("repeat_share", F.col("repeat_orders") / F.col("orders"))
+
+
 def price_by_category_job(spark: SparkSession, base: str) -> DataFrame:
     return price_by_category(read_table(spark, base, "shop_orders"))
 
@@ -66,6 +97,11 @@ def order_time_parse_job(spark: SparkSession, base: str) -> DataFrame:
     return order_time_parse(read_table(spark, base, "shop_orders"))
 
 
+def promo_repeat_buying_job(spark: SparkSession, base: str) -> DataFrame:
+    known = known_orders(read_table(spark, base, "shop_orders"), read_table(spark, base, "order_customers"))
+    return promo_repeat_buying(known.checkpoint())
+
+
 # DuckDB SQL stating each result above; used to test the jobs.
 PRICE_BY_CATEGORY_SQL = """
 SELECT category, count(*) AS n, CAST(sum(CAST(price AS DECIMAL(18, 2))) AS DOUBLE) AS s
@@ -102,3 +138,19 @@ WITH p AS (
 )
 SELECT order_id, order_date, order_ts, CAST(timezone('UTC', order_ts) AS DATE) AS order_day FROM p
 """
+
+PROMO_REPEAT_BUYING_SQL = f"""
+WITH t AS ({ORDER_TIME_PARSE_SQL}),
+k AS (
+  SELECT DISTINCT o.order_id, o.category, o.is_promo, c.customer_id, t.order_ts
+  FROM shop_orders o JOIN t USING (order_id) JOIN order_customers c USING (order_id)
+  WHERE c.customer_id IS NOT NULL AND t.order_ts IS NOT NULL
+)
+SELECT category, is_promo, count(*) AS orders,
+       count(*) FILTER (WHERE EXISTS (
+         SELECT 1 FROM k AS later WHERE later.customer_id = k.customer_id
+         AND later.order_ts > k.order_ts AND later.order_ts <= k.order_ts + INTERVAL 720 HOUR)) AS repeat_orders,
+       repeat_orders / orders AS repeat_share
+FROM k WHERE order_ts <= (SELECT max(order_ts) FROM k) - INTERVAL 720 HOUR
+GROUP BY category, is_promo
+"""

@@ -115,6 +115,24 @@ def customer_cohorts(months: DataFrame) -> DataFrame:
     )
 
 
+def customer_retention_curve(activity: DataFrame, months: tuple[int, ...] = (1, 3, 6, 12)) -> DataFrame:
+    """Share of each monthly cohort that still buys after so many months, or any time later.
+
+    ``activity`` is ``customer_activity(silver)``. A customer's first and last
+    month decide everything, so customers are counted by these two and the few
+    counts are compared with each horizon; the window holds pairs of months only.
+    Horizons after the last month with sales are left out.
+    """
+    spans = activity.groupBy(F.trunc("first_date", "month").alias("cohort_month"), F.trunc("last_date", "month").alias("last_month")).agg(
+        F.count(F.lit(1)).alias("n"))
+    horizons = spans.withColumn("data_end", F.max("last_month").over(Window.partitionBy())).withColumn(
+        "months_after", F.explode(F.array(*[F.lit(m) for m in months])))
+    then = F.add_months("cohort_month", F.col("months_after"))
+    curve = horizons.filter(then <= F.col("data_end")).groupBy("cohort_month", "months_after").agg(
+        F.sum("n").alias("customers"), F.sum(F.when(F.col("last_month") >= then, F.col("n")).otherwise(0)).alias("retained"))
+    return curve.withColumn("share", F.col("retained") / F.col("customers"))
+
+
 def top_items_by_region(silver: DataFrame, k: int = 10) -> DataFrame:
     """Items ranked by revenue within each region; rank ties kept, so a region may give more than k rows."""
     per = silver.groupBy("region", "item_id").agg(
@@ -224,6 +242,10 @@ def customer_cohorts_job(spark: SparkSession, base: str) -> DataFrame:
     return customer_cohorts(customer_months(cleaned(spark, base)).checkpoint())
 
 
+def customer_retention_curve_job(spark: SparkSession, base: str) -> DataFrame:
+    return customer_retention_curve(customer_activity(cleaned(spark, base)))
+
+
 def top_items_by_region_job(spark: SparkSession, base: str) -> DataFrame:
     return top_items_by_region(cleaned(spark, base))
 
@@ -322,6 +344,18 @@ FROM m JOIN c USING (customer_email)
 GROUP BY 1, 2
 """)
 
+CUSTOMER_RETENTION_CURVE_SQL = _over_silver("""
+, m AS (SELECT DISTINCT customer_email, CAST(date_trunc('month', sale_date) AS DATE) AS month FROM silver),
+c AS (SELECT customer_email, min(month) AS cohort_month FROM m GROUP BY customer_email),
+h AS (SELECT *, CAST(cohort_month + to_months(months_after) AS DATE) AS then_month
+      FROM c, (VALUES (1), (3), (6), (12)) AS v(months_after))
+SELECT cohort_month, months_after, count(*) AS customers,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM m WHERE m.customer_email = h.customer_email AND m.month >= h.then_month)) AS retained,
+       retained / customers AS share
+FROM h WHERE then_month <= (SELECT max(month) FROM m)
+GROUP BY cohort_month, months_after
+""")
+
 TOP_ITEMS_BY_REGION_SQL = _over_silver("""
 , per AS (
   SELECT region, item_id, coalesce(CAST(sum(CAST(net_amount AS DECIMAL(18, 2))) AS DOUBLE), 0.0) AS revenue,

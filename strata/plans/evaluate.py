@@ -31,6 +31,7 @@ from strata.sources.storage import (
     UnsupportedLevel,
     codec_available,
     read_dataset,
+    require_codec,
     sql_over,
     write_dataset,
 )
@@ -217,6 +218,20 @@ def codec_level_writes(spark: SparkSession, base: str) -> DataFrame:
     return keep_report(spark, rows, schema, f"{root}/_report")
 
 
+def store_sales_codec_footprint(spark: SparkSession, base: str) -> DataFrame:
+    """Bytes per row of the wide store sales in every format and codec; a codec that can't be written fails the job."""
+    root = scratch_root(spark, "store_sales_codec_footprint")
+    sales, out = read_table(spark, base, "store_sales"), []
+    for fmt, codecs in (("parquet", ("none", "snappy", "lz4", "zstd", "gzip")), ("orc", ("none", "snappy", "lz4", "zstd", "zlib"))):
+        for codec in codecs:
+            path = f"{root}/{fmt}_{codec}"
+            _, files, size, _ = write_layout(sales, path, require_codec(spark, fmt, codec, root))
+            rows = read_dataset(spark, path, fmt).count()
+            out.append((fmt, codec, rows, files, size, size / rows if rows else None))
+    schema = "format string, codec string, rows bigint, files int, size_bytes bigint, bytes_per_row double"
+    return keep_report(spark, out, schema, f"{root}/_report")
+
+
 def table_codec_matrix(spark: SparkSession, base: str) -> DataFrame:
     """A fresh catalog table per format and codec: rows, files, bytes, load time, first and repeated aggregate."""
     root = scratch_root(spark, "table_codec_matrix")

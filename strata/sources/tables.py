@@ -19,6 +19,7 @@ SHOP_ORDERS_DDL = (
     "order_id bigint, store_id bigint, region string, category string, price double, "
     "qty int, order_date string, is_promo boolean"
 )
+ORDER_CUSTOMERS_DDL = "order_id bigint, customer_id bigint"
 STORE_SALES_DDL = (
     "ss_sold_date_sk bigint, ss_sold_time_sk bigint, ss_item_sk bigint, ss_customer_sk bigint, "
     "ss_cdemo_sk bigint, ss_hdemo_sk bigint, ss_addr_sk bigint, ss_store_sk bigint, "

@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = (
-    "raw_sales", "shops", "shop_orders", "store_sales", "object_listing", "layout_runs",
+    "raw_sales", "shops", "shop_orders", "order_customers", "store_sales", "object_listing", "layout_runs",
     "lineitem", "orders", "supplier", "nation", "region", "part", "customer",
 )
 

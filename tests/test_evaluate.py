@@ -56,3 +56,13 @@ def test_codec_mismatch_fails(spark, sf001, tmp_path):
     write_dataset(orders, path, "parquet", "snappy")
     with pytest.raises(UnsupportedCodec):
         evaluate.check_files(spark, path, "zstd")
+
+
+def test_store_sales_footprint_covers_every_layout(spark, sf001):
+    report = evaluate.store_sales_codec_footprint(spark, sf001).collect()
+    assert len({(r.format, r.codec) for r in report}) == 10
+    n = read_table(spark, sf001, "store_sales").count()
+    for r in report:
+        assert r.rows == n and r.files >= 1 and r.bytes_per_row == r.size_bytes / n
+    plain = {r.format: r.size_bytes for r in report if r.codec == "none"}
+    assert all(r.size_bytes < plain[r.format] for r in report if r.codec == "zstd")
