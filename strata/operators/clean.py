@@ -41,13 +41,6 @@ def dedupe_least(df: DataFrame, key: str) -> DataFrame:
     return best.select(*[F.col(key) if c == key else F.col("_best")[c].alias(c) for c in df.columns])
 
 
-def dedupe_earliest(df: DataFrame, key: str, first_by: str) -> DataFrame:
-    """One row per ``key``: the least ``first_by``, ties broken by the least row over the other columns."""
-    others = [c for c in df.columns if c not in (key, first_by)]
-    best = df.groupBy(key).agg(F.min(F.struct(first_by, *others)).alias("_best"))
-    return best.select(*[F.col(key) if c == key else F.col("_best")[c].alias(c) for c in df.columns])
-
-
 def positive(col: str) -> Column:
     """Strictly above zero; NULL fails."""
     return F.coalesce(F.col(col) > 0, F.lit(False))
@@ -62,18 +55,6 @@ def valid_sale() -> Column:
     return positive("quantity") & positive("unit_price") & present("customer_email")
 
 
-def require_positive(df: DataFrame, *cols: str) -> DataFrame:
-    for c in cols:
-        df = df.filter(positive(c))
-    return df
-
-
-def require_not_null(df: DataFrame, *cols: str) -> DataFrame:
-    for c in cols:
-        df = df.filter(present(c))
-    return df
-
-
 def normalize_and_price(df: DataFrame) -> DataFrame:
     """Steps 3 and 4: e-mail, sale date and the exact amounts."""
     gross, discount, net = amounts("quantity", "unit_price", "discount_pct")
@@ -99,11 +80,6 @@ def silver(sales: DataFrame, stores: DataFrame) -> DataFrame:
     return enrich(normalize_and_price(kept), stores)
 
 
-def silver_from_deduped(deduped: DataFrame, stores: DataFrame) -> DataFrame:
-    """Steps 2 to 5 on rows that are already one per sale."""
-    return enrich(normalize_and_price(deduped.filter(valid_sale())), stores)
-
-
 REASONS = ["duplicate", "bad_quantity", "bad_price", "missing_email", "unknown_store"]
 
 
@@ -127,11 +103,7 @@ def outcomes(sales: DataFrame, stores: DataFrame) -> DataFrame:
         "left",
     ).select(*[bag[c] for c in cols], "_copies", F.col("_row").isNotNull().alias("_survivor"))
 
-    dup = marked.withColumn("_rows", F.col("_copies") - F.col("_survivor").cast("long")).withColumn(
-        "outcome", F.lit("duplicate")).filter(F.col("_rows") > 0).select(*cols, "_rows", "outcome")
-
     known = stores.select("store_id").distinct().withColumn("_known", F.lit(True))
-    survivors = marked.filter("_survivor").select(*cols).join(known, "store_id", "left")
     outcome = (
         F.when(~positive("quantity"), "bad_quantity")
         .when(~positive("unit_price"), "bad_price")
@@ -139,8 +111,12 @@ def outcomes(sales: DataFrame, stores: DataFrame) -> DataFrame:
         .when(F.col("_known").isNull(), "unknown_store")
         .otherwise("kept")
     )
-    judged = survivors.select(*cols, F.lit(1).cast("long").alias("_rows"), outcome.alias("outcome"))
-    return dup.unionByName(judged)
+    survivors = F.col("_survivor").cast("long")
+    parts = F.array(
+        F.struct((F.col("_copies") - survivors).alias("_rows"), F.lit("duplicate").alias("outcome")),
+        F.struct(survivors.alias("_rows"), outcome.alias("outcome")),
+    )
+    return marked.join(known, "store_id", "left").select(*cols, F.inline(parts)).filter(F.col("_rows") > 0)
 
 
 def rejected(sales: DataFrame, stores: DataFrame) -> DataFrame:

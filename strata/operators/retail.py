@@ -179,14 +179,17 @@ def orphan_store_sales(raw: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def duplicate_sales_report(raw: DataFrame) -> DataFrame:
-    """Per repeated non-NULL sale id: copies, distinct versions (NULL equal to NULL), first and last landing."""
-    per = raw.filter(F.col("sale_id").isNotNull()).groupBy("sale_id").agg(
+    """Per repeated non-NULL sale id: copies, distinct versions (NULL equal to NULL), first and last landing.
+
+    Repeated ids are found from the id column alone; only their rows are read whole.
+    """
+    repeated = raw.filter(F.col("sale_id").isNotNull()).groupBy("sale_id").count().filter("count > 1").select("sale_id")
+    return raw.join(repeated, "sale_id", "left_semi").groupBy("sale_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.countDistinct(F.struct(*raw.columns)).alias("versions"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
     )
-    return per.filter(F.col("copies") > 1)
 
 
 def late_arrivals_report(raw: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from strata.functions.money import units
 from strata.plans import catalog
 from strata.plans.datasets import keep_report
 from strata.session import scratch_root
-from strata.sources.files import dataset_summary
+from strata.sources.files import dataset_summary, footprint_values
 from strata.sources.storage import (
     Layout,
     UnsupportedCodec,
@@ -232,6 +232,34 @@ def store_sales_codec_footprint(spark: SparkSession, base: str) -> DataFrame:
     return keep_report(spark, out, schema, f"{root}/_report")
 
 
+def data_layout_benchmark(spark: SparkSession, base: str) -> DataFrame:
+    """The sales table as landed, sorted by store and in a folder per store: size, files, write time and a one-store query."""
+    root = scratch_root(spark, "data_layout_benchmark")
+    sales, out = read_table(spark, base, "raw_sales").persist(StorageLevel.MEMORY_AND_DISK), []
+    try:
+        sales.count()
+        # Rebalancing brings a store's rows together but splits a store too large for one task.
+        by_store = spark.sql("SELECT /*+ REBALANCE(store_id) */ * FROM {sales}", sales=sales)
+        for layout, rows, folders in (("plain", sales, ()), ("sorted", sales.orderBy("store_id", "sale_ts"), ()), ("partitioned", by_store, ("store_id",))):
+            path = f"{root}/{layout}"
+            write_s = timed(lambda: write_dataset(rows, path, "parquet", "zstd", partition_by=folders))
+
+            def stored() -> DataFrame:
+                return spark.read.schema(sales.schema).parquet(path)
+
+            def one_store() -> DataFrame:
+                return stored().filter("store_id = 1").agg(F.count("*"), F.sum("quantity"))
+
+            first, nxt = first_next(query_seconds(one_store))
+            files, size = footprint_values(spark, path)
+            out.append((layout, stored().count(), places(size / 1e6, 2), files, write_s, *one_store().first(), places(first, 3), places(nxt, 3)))
+    finally:
+        sales.unpersist()
+    schema = ("layout string, rows bigint, size_mb double, files int, write_s double, store_rows bigint, store_units bigint, "
+              "query_first_s double, query_next_s double")
+    return keep_report(spark, out, schema, f"{root}/_report")
+
+
 def table_codec_matrix(spark: SparkSession, base: str) -> DataFrame:
     """A fresh catalog table per format and codec: rows, files, bytes, load time, first and repeated aggregate."""
     root = scratch_root(spark, "table_codec_matrix")

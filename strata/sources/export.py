@@ -9,7 +9,6 @@ meant for small tables such as reports and dimensions.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from strata.sources.storage import guard_target
@@ -35,8 +34,3 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     """Read an exported CSV back with every column as a string."""
     schema = StructType([StructField(c, StringType(), True) for c in columns])
     return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
-
-
-def as_text(df: DataFrame) -> DataFrame:
-    """Every column cast to its text form, as it appears in the CSV."""
-    return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])

@@ -33,16 +33,6 @@ def id_range(spark: SparkSession, n: int, partitions: int | None = None) -> Data
     return spark.range(0, n, 1, partitions)
 
 
-def series(spark: SparkSession, lo: int, hi: int, name: str = "s") -> DataFrame:
-    """One row per integer from ``lo`` to ``hi``, both ends included."""
-    return spark.range(lo, hi + 1).withColumnRenamed("id", name)
-
-
-def dimension(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
-    """A typed literal table, such as a small dimension."""
-    return spark.createDataFrame(rows, ddl)
-
-
 def dirty_sales(spark: SparkSession, n: int, partitions: int | None = None) -> DataFrame:
     """Dirty sales with defects planted by formula: non-positive quantities, NULL e-mails, 1% exact copies."""
     i = F.col("id")

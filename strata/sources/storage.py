@@ -153,18 +153,20 @@ def write_dataset(
     mode: str = "overwrite",
     sources: tuple[str, ...] | list[str] = (),
     files: int | None = None,
+    partition_by: tuple[str, ...] = (),
 ) -> None:
     """Write ``df`` to ``path`` as ``fmt`` with ``codec``; overwrite replaces earlier contents.
 
     A ``path`` that overlaps a folder ``df`` reads, or one of ``sources``, is
     refused before anything is touched. Errors from the writer surface as they are. ``files`` optionally fixes the
-    number of output files (without it each task writes its own file).
+    number of output files (without it each task writes its own file). ``partition_by``
+    gives each value of these columns its own folder.
     """
     layout = Layout.of(fmt, codec, level)
     guard_target(path, [*sources, *input_roots(df)])
     opts = {"compression": writer_codec(layout.format, layout.codec), **level_options(layout.format, layout.codec, level)}
     out = df if files is None else df.repartition(files)
-    out.write.mode(mode).format(layout.format).options(**opts).save(path)
+    out.write.mode(mode).format(layout.format).options(**opts).partitionBy(*partition_by).save(path)
 
 
 def read_dataset(spark: SparkSession, path: str, fmt: str) -> DataFrame:
