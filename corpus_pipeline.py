@@ -2,8 +2,9 @@
 
 The stages run in order. Each takes the documents that the one before it kept,
 and its result is written below the shared folder of ``spark.checkpoint.dir`` and
-read again, so a lost executor costs one stage at most. Documents without an id
-can't be named by a decision and stay in the corpus.
+read again, so a lost executor costs one stage at most. Stages decide by row and
+not by id: every row has a key of its own in ``ROW``, so documents without an id,
+or with one that others share, are judged like any other.
 """
 
 from __future__ import annotations
@@ -20,35 +21,58 @@ from strata.llm.simhash import near_duplicates
 
 #: A language found with less certainty than this is rejected.
 LEAST_CERTAINTY = 0.3
+#: The column with the key of each row, from the first stage up to the mix.
+ROW = "_row"
 
 
-def _without(spark: SparkSession, docs: DataFrame, rejected: DataFrame, stage: str) -> DataFrame:
-    """``docs`` but for those whose id is in ``rejected``, which is written first so that its true size decides the join."""
-    return docs.join(Workspace(spark, stage).keep(rejected.select("doc_id").distinct(), "rejected"), "doc_id", "left_anti").select(docs.columns)
+def _with_keys(spark: SparkSession, docs: DataFrame, stage: str) -> DataFrame:
+    """``docs`` with a key for every row, which is written before use unless an earlier stage gave it."""
+    if ROW in docs.columns:
+        return docs
+    return Workspace(spark, stage).keep(docs.withColumn(ROW, F.monotonically_increasing_id()), "keys")
+
+
+def _without(spark: SparkSession, rows: DataFrame, rejected: DataFrame, stage: str) -> DataFrame:
+    """``rows`` but for those whose key is in ``rejected``, which is written first so that its true size decides the join."""
+    return rows.join(Workspace(spark, stage).keep(rejected.select(ROW).distinct(), "rejected"), ROW, "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Remove documents without a letter or whose language can't be told."""
-    found = identify_languages(docs, train_languages(docs))
-    return _without(spark, docs, found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < LEAST_CERTAINTY)), "languages")
+    """Remove documents without a letter or whose language can't be told; adds the key of each row."""
+    # Learned from a sample of rows, as a sample of ids would take all documents without an id or none.
+    model = train_languages(docs.withColumn(ROW, F.monotonically_increasing_id()), id_col=ROW)
+    found = identify_languages(docs.withColumn("_doc", F.struct(*docs.columns)), model, keep="_doc")
+    known = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_CERTAINTY))
+    return known.select("_doc.*").withColumn(ROW, F.monotonically_increasing_id())
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Of each group of near-duplicates, keep the document with the smallest id."""
-    return _without(spark, docs, near_duplicates(docs, words=3, radius=2).where("doc_id <> component_id"), "copies")
+    """Of each group of near-duplicates, keep one row: that with the smallest id, or any if none has an id."""
+    rows = _with_keys(spark, docs, "copies")
+    groups = near_duplicates(rows, words=3, radius=2, id_col=ROW).select(F.col("doc_id").alias(ROW), "component_id")
+    # Rows that agree in their id are told apart by their content first, so that reruns keep the same.
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text", "source").alias("content"), ROW)
+    ranked = Workspace(spark, "copies").keep(groups.join(rows.select(ROW, rank.alias("rank")), ROW), "groups")
+    first = ranked.groupBy("component_id").agg(F.min("rank").alias("first")).select(f"first.{ROW}")
+    return _without(spark, rows, ranked.join(first, ROW, "left_anti"), "copies").select(docs.columns)
 
 
 def remove_benchmark_items(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Remove documents that hold an item of the benchmark."""
-    return _without(spark, docs, find_items(docs, read_documents(spark, base, "benchmark")), "benchmark")
+    rows = _with_keys(spark, docs, "benchmark")
+    found = find_items(rows, read_documents(spark, base, "benchmark"), id_col=ROW)
+    return _without(spark, rows, found.select(F.col("doc_id").alias(ROW)), "benchmark").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Take each document as often as the mix of sources asks for: never, once or up to three times."""
-    mix = mix_sources(docs, weights=(5, 2, 1)).groupBy(F.col("doc_id").alias("_doc_id")).agg(F.max("copies").alias("_copies"))
-    mix = Workspace(spark, "copies").keep(mix.where("_copies > 0"), "mix")
-    taken = docs.join(mix, F.col("doc_id").eqNullSafe(F.col("_doc_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+    """Take each document as often as the mix of sources asks for: never, once or up to three times.
+
+    The key of the rows ends here, since rows taken more than once would share it.
+    """
+    rows = _with_keys(spark, docs, "mix")
+    mix = mix_sources(rows, weights=(5, 2, 1), id_col=ROW, draw_by=("doc_id", "text")).select(ROW, F.col("copies").alias("_copies"))
+    taken = rows.join(Workspace(spark, "mix").keep(mix.where("_copies > 0"), "taken"), ROW)
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select([c for c in docs.columns if c != ROW])
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.llm.common import Workspace, batches_of, held_out, read_documents, text_bytes
 
@@ -129,8 +130,10 @@ def train_languages(docs: DataFrame, most: int = 1500, id_col: str = "doc_id", t
     return LanguageModel(PairwiseVote.fit(x, families), within)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1) to the id of every document.
+def identify_languages(
+    docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id", text_col: str = "text", keep: str | None = None,
+) -> DataFrame:
+    """Add ``lang_pred`` and ``score`` (0 to 1) to the id of every document, and to the column ``keep`` if one is named.
 
     A text that is null or has no letter, and any text without a model, is
     ``und`` with score 0. Repeated rows and rows without an id are each returned.
@@ -138,20 +141,22 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, id_col: str
     """
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts, letters in batches_of(["doc_id", "text", "letters"], batches):
+        for ids, texts, letters, *more in batches_of(["doc_id", "text", "letters", *kept], batches):
             language, score = np.full(len(ids), UNDETERMINED, object), np.zeros(len(ids))
             if model:
                 known = np.flatnonzero(letters.to_numpy(zero_copy_only=False))
                 for some in np.array_split(known, range(ROWS_AT_ONCE, len(known), ROWS_AT_ONCE)):
                     if len(some):
                         language[some], score[some] = model.predict(texts.take(pa.array(some)).to_pylist())
-            yield pa.record_batch({"doc_id": ids, "lang_pred": pa.array(language, pa.string()), "score": score})
+            yield pa.record_batch({"doc_id": ids, "lang_pred": pa.array(language, pa.string()), "score": score} | dict(zip(kept, more)))
 
+    kept = [keep] if keep else []
     rows = docs.select(
         F.col(id_col).cast("long").alias("doc_id"), text_bytes(text_col).alias("text"),
-        F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("letters"),
+        F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("letters"), *kept,
     )
-    return rows.mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    schema = StructType.fromDDL("doc_id long, lang_pred string, score double")
+    return rows.mapInArrow(predict, StructType(schema.fields + docs.select(*kept).schema.fields))
 
 
 def document_languages(spark: SparkSession, base: str) -> DataFrame:

@@ -50,6 +50,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_epochs: float
 def mix_sources(
     docs: DataFrame, weights: Sequence[float], max_epochs: float = 3.0, seed: int = 42,
     quality: Column | None = None, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+    draw_by: Sequence[str] = (),
 ) -> DataFrame:
     """How often the mix takes each document.
 
@@ -61,10 +62,11 @@ def mix_sources(
     Texts that are null or hold no word have size 0 and follow their source's
     epochs. A null source is a source of its own. Reruns agree, since keys hash
     the id and the seed; rows that repeat an id share its key and are taken next
-    to each other. An empty table gives an empty result.
+    to each other. Where ids differ between reruns, ``draw_by`` names the columns
+    to hash instead. An empty table gives an empty result.
     """
     work = Workspace(docs.sparkSession, "mix")
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 11) + F.lit(0.5)) / F.lit(float(2**53))
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *(draw_by or [id_col])), 11) + F.lit(0.5)) / F.lit(float(2**53))
     sized = work.keep(
         docs.select(
             F.col(id_col), F.col(source_col).alias("source"),

@@ -1,0 +1,47 @@
+"""The corpus stages judge every row by itself, whatever its id."""
+
+from collections import Counter
+
+import corpus_pipeline
+from tests.llm.test_language import SAMPLES
+
+SCHEMA = "doc_id long, text string, lang string, source string"
+
+
+def texts(n: int, lang: str = "en", start: int = 0) -> list[str]:
+    """Made-up texts for the test, too different from each other to be near-duplicates."""
+    return [" ".join(f"{word}{'abcdefghij'[(i * 7 + k) % 10]}{i}" if k % 2 else word for k, word in enumerate(SAMPLES[lang].split())) for i in range(start, start + n)]
+
+
+def test_languages_of_rows_without_or_with_a_shared_id(spark):
+    rows = [(i * 4 + k, " ".join(text.split()[i % 5:]), lang, "a") for i in range(20) for k, (lang, text) in enumerate(SAMPLES.items())]
+    odd = [(None, "12 34 !?", None, "a"), (None, None, None, "a"), (None, SAMPLES["de"], None, "a"), (0, "12 34", None, "a")]
+    got = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows + odd, SCHEMA), "")
+    assert Counter(tuple(r) for r in got.select("doc_id", "text", "lang", "source").collect()) == Counter(rows + odd[2:3])
+    assert got.select(corpus_pipeline.ROW).distinct().count() == len(rows) + 1
+
+
+def test_one_row_stays_of_near_duplicates(spark):
+    a, b, c, d = texts(4)
+    rows = [(7, a, "en", "a")] * 50 + [(None, a, "en", "a"), (9, a, "en", "a")] + [(None, b, "en", "a")] * 50 + [(7, c, "en", "a"), (None, d, "en", "a")]
+    got = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert Counter((r.doc_id, r.text) for r in got.collect()) == Counter([(7, a), (None, b), (7, c), (None, d)])
+
+
+def test_benchmark_items_in_rows_without_or_with_a_shared_id(spark, tmp_path):
+    item, *clean = texts(4)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, f"so {item} it is", "en", "a"), (None, clean[0], "en", "a"), (5, item, "en", "a"), (5, clean[1], "en", "a"), (6, clean[2], "en", "a")]
+    got = corpus_pipeline.remove_benchmark_items(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path))
+    assert Counter((r.doc_id, r.text) for r in got.collect()) == Counter([(None, clean[0]), (5, clean[1]), (6, clean[2])])
+
+
+def test_sources_meet_their_targets_without_ids(spark):
+    # Three sources that weigh 5, 2 and 1: of 800 equally long texts, 500, 200 and 100 are due.
+    sizes = {"a": 400, "b": 200, "c": 200}
+    rows = [(None if i % 3 else 1, text, "en", source) for k, (source, n) in enumerate(sizes.items()) for i, text in enumerate(texts(n, start=1000 * k))]
+    got = corpus_pipeline.mix_to_weights(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    taken = Counter(r.source for r in got)
+    assert all(abs(taken[source] - due) <= 1 for source, due in {"a": 500, "b": 200, "c": 100}.items())
+    # The selection is spread over rows with and without an id.
+    assert 15 < sum(r.doc_id == 1 for r in got if r.source == "c") < 55
