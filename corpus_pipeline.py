@@ -38,9 +38,14 @@ def _without(spark: SparkSession, rows: DataFrame, rejected: DataFrame, stage: s
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Remove documents without a letter or whose language can't be told; adds the key of each row."""
+    """Remove documents without a letter or whose language can't be told; adds the key of each row.
+
+    Where no document is labelled, languages can't be learned, and only documents without a letter go.
+    """
     # Learned from a sample of rows, as a sample of ids would take all documents without an id or none.
     model = train_languages(docs.withColumn(ROW, F.monotonically_increasing_id()), id_col=ROW)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}")).withColumn(ROW, F.monotonically_increasing_id())
     found = identify_languages(docs.withColumn("_doc", F.struct(*docs.columns)), model, keep="_doc")
     known = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_CERTAINTY))
     return known.select("_doc.*").withColumn(ROW, F.monotonically_increasing_id())

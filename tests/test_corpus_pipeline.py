@@ -21,6 +21,12 @@ def test_languages_of_rows_without_or_with_a_shared_id(spark):
     assert got.select(corpus_pipeline.ROW).distinct().count() == len(rows) + 1
 
 
+def test_languages_without_any_label(spark):
+    rows = [(1, SAMPLES["en"], None, "a"), (None, SAMPLES["de"], None, "a"), (2, "12 34", None, "a"), (3, None, None, "a"), (4, "", None, "a")]
+    got = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert {r.doc_id for r in got.collect()} == {1, None}
+
+
 def test_one_row_stays_of_near_duplicates(spark):
     a, b, c, d = texts(4)
     rows = [(7, a, "en", "a")] * 50 + [(None, a, "en", "a"), (9, a, "en", "a")] + [(None, b, "en", "a")] * 50 + [(7, c, "en", "a"), (None, d, "en", "a")]
