@@ -16,6 +16,9 @@ The comparison has three steps, all DataFrame expressions:
    window finds all items within the radius.
 3. For the pairs found, the similarity over five-word shingles is computed
    exactly, each shingle weighing as often as it occurs.
+
+An item too short for a shingle of five words is similar only to its own words, so
+it is looked up among all runs of as many words.
 """
 
 from __future__ import annotations
@@ -68,6 +71,13 @@ def place_windows(docs: DataFrame, items: DataFrame, width: int, similarity: flo
     return placed.select("doc_id", displaced, "words").where(F.col("start") + F.col("words") > 0).distinct()
 
 
+def find_runs(docs: DataFrame, items: DataFrame, lengths: list[int]) -> DataFrame:
+    """Items of the given few ``lengths`` in words that stand in a document word for word, once per pair."""
+    runs = F.array_distinct(F.flatten(F.array(*[shingles_of(words_of("text"), length) for length in lengths])))
+    found = docs.select("doc_id", F.explode(runs).alias("run")).join(items.select("item_id", F.xxhash64("words").alias("run")), "run")
+    return found.select("doc_id", "item_id", F.lit(1.0).alias("similarity")).distinct()
+
+
 def find_items(
     docs: DataFrame, benchmark: DataFrame, width: int = 5, similarity: float = 0.8, radius: int = 15,
     id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
@@ -75,7 +85,7 @@ def find_items(
     """Benchmark items found in documents: ``doc_id``, ``item_id`` and the highest ``similarity``, once per pair.
 
     Null and empty texts hold nothing and are found nowhere. An item of fewer
-    than ``width`` words is found only in documents made of just these words.
+    than ``width`` words is found where its words stand together unchanged.
     Repeated documents are reported once. Documents without an id can't be named
     and are left out. An item that several rows repeat is reported under each id.
     An empty table on either side gives an empty result.
@@ -84,6 +94,10 @@ def find_items(
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
     items = benchmark.select(F.col(item_col).alias("item_id"), words_of(item_text_col).alias("words")).where("size(words) > 0")
     items = work.keep(items.withColumn("shingles", shingles_of(F.col("words"), width)).withColumn("hashes", shingles_of(F.col("words"), 1)), "items")
+    short = items.where(F.size("words") < width)
+    lengths = sorted(row.length for row in short.select(F.size("words").alias("length")).distinct().collect())
+    runs = find_runs(docs, short, lengths) if lengths else None
+    items = items.where(F.size("words") >= width)
 
     places = work.keep(
         place_windows(docs, items, width, similarity).groupBy("doc_id").agg(F.collect_set(F.struct("start", "words")).alias("windows")), "windows"
@@ -109,8 +123,9 @@ def find_items(
     both = F.sum(F.least("window_count", "item_id_count"))
     similar = shared.groupBy("window", "item_id", "window_size", "item_id_size").agg(both.alias("both"))
     similar = similar.withColumn("similarity", F.col("both") / (F.col("window_size") + F.col("item_id_size") - F.col("both")))
-    return windows.select("doc_id", "window").join(work.keep(similar.where(F.col("similarity") >= similarity), "similar"), "window").groupBy(
-        "doc_id", "item_id").agg(F.max("similarity").alias("similarity"))
+    found = windows.select("doc_id", "window").join(work.keep(similar.where(F.col("similarity") >= similarity), "similar"), "window")
+    found = found.select("doc_id", "item_id", "similarity")
+    return (found.union(runs) if runs else found).groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"))
 
 
 def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -13,7 +13,7 @@ def shingles(words: list[str]) -> Counter:
 def best_similarity(text: str, item: str) -> float:
     words, sought = text.lower().split(), item.lower().split()
     if len(sought) < 5:
-        return float(words == sought)
+        return float(any(words[i:i + len(sought)] == sought for i in range(len(words))))
     best = 0.0
     for start in range(-len(sought) // 4, len(words)):
         a, b = shingles(words[max(0, start):max(0, start + len(sought))]), shingles(sought)
@@ -46,6 +46,18 @@ def test_matches_a_comparison_of_all_windows(spark):
     assert len(got) == len(expected) > 20
 
 
+def test_short_items_inside_longer_texts(spark):
+    texts = ["Who wrote\nthis book then", "who wrote that", "wrote", "who", None, "this who wrote this who wrote this", "then"]
+    items = ["who wrote this", "wrote", "who wrote", "this  WHO", "who wrote that and then left", "wrote", None, ""]
+    got = find_items(
+        spark.createDataFrame(list(enumerate(texts)) + [(0, texts[0]), (None, texts[0])], "doc_id long, text string"),
+        spark.createDataFrame(list(enumerate(items)), "item_id long, text string"),
+    ).collect()
+    assert sorted(tuple(r) for r in got) == [
+        (d, i, 1.0) for d, found in enumerate([(0, 1, 2, 5), (1, 2, 5), (1, 5), (), (), (0, 1, 2, 3, 5), ()]) for i in found
+    ]
+
+
 def test_empty_tables(spark):
     docs, items = (spark.createDataFrame([(1, "one two three four five six")], f"{key} long, text string") for key in ("doc_id", "item_id"))
     assert find_items(docs.limit(0), items).collect() == []
