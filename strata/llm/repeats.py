@@ -9,9 +9,9 @@ suffix array is sparse. Each string of ``least`` bytes has an anchor: the place
 where a hash of the next 20 bytes is smallest. Equal strings have their anchors
 at the same place, so only anchors whose hash occurs more than once need a look,
 and strings can only be equal if their anchors are. For these anchors the
-suffixes to the right and the reversed prefixes to the left are sorted, first by
-multikey quicksort to a shallow depth, then with blind tries where the order is
-still open. Both orders come with the lengths of common prefixes. Two strings
+suffixes to the right and the reversed prefixes to the left are sorted, first
+level by level, eight bytes at a time, to a shallow depth, then with blind tries
+where the order is still open. Both orders come with the lengths of common prefixes. Two strings
 are equal where the text agrees far enough on either side of the anchor.
 
 Some anchors are very common: a licence line, or a phrase of 20 bytes in a third
@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from strata.llm.common import Workspace, batches_of, read_documents, text_bytes
 
 GRAM = 20
-#: Eight-byte words that multikey quicksort looks at before blind tries take over.
+#: Eight-byte words that are sorted level by level before blind tries take over.
 SHALLOW_WORDS = 4
 #: Anchors that one task sorts.
 ANCHORS_PER_BLOCK = 60_000
@@ -116,8 +116,8 @@ def blind_trie(strings: list[bytes]) -> tuple[list[int], list[int]]:
 def deep_shallow_sort(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order of the byte strings in ``rows``, and the length each shares with the one before it.
 
-    The shallow part is a multikey quicksort that takes eight bytes as one
-    character and sorts all groups of a level together.
+    The shallow part takes eight bytes as one character and sorts all groups of a
+    level together, each by its next character.
     """
     n, width = rows.shape
     words = np.zeros((n, -(-width // 8) * 8), np.uint8)
