@@ -12,6 +12,7 @@ import duckdb
 TABLES = (
     "raw_sales", "shops", "shop_orders", "order_customers", "store_sales", "object_listing", "layout_runs",
     "lineitem", "orders", "supplier", "nation", "region", "part", "customer",
+    "documents",
 )
 
 
