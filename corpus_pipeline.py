@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from strata.llm.common import Workspace, read_documents
 from strata.llm.decontaminate import find_items
 from strata.llm.language import UNDETERMINED, identify_languages, train_languages
-from strata.llm.mixing import mix_sources
+from strata.llm.mixing import take_mix
 from strata.llm.sharding import balanced_shards
 from strata.llm.simhash import near_duplicates
 
 #: A language found with less certainty than this is rejected.
 LEAST_CERTAINTY = 0.3
-#: The column with the key of each row, from the first stage up to the mix.
-ROW = "_row"
+#: The column with the key of each row, which every stage but the last hands on.
+ROW = "corpus_pipeline_row"
 
 
 def _with_keys(spark: SparkSession, docs: DataFrame, stage: str) -> DataFrame:
@@ -46,9 +46,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> Dat
     model = train_languages(docs.withColumn(ROW, F.monotonically_increasing_id()), id_col=ROW)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}")).withColumn(ROW, F.monotonically_increasing_id())
-    found = identify_languages(docs.withColumn("_doc", F.struct(*docs.columns)), model, keep="_doc")
+    found = identify_languages(docs.withColumn("corpus_pipeline_doc", F.struct(*docs.columns)), model, keep="corpus_pipeline_doc")
     known = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_CERTAINTY))
-    return known.select("_doc.*").withColumn(ROW, F.monotonically_increasing_id())
+    return known.select("corpus_pipeline_doc.*").withColumn(ROW, F.monotonically_increasing_id())
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -72,17 +72,30 @@ def remove_benchmark_items(spark: SparkSession, docs: DataFrame, base: str) -> D
 def mix_to_weights(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Take each document as often as the mix of sources asks for: never, once or up to three times.
 
-    The key of the rows ends here, since rows taken more than once would share it.
+    Rows taken more than once get keys of their own.
     """
     rows = _with_keys(spark, docs, "mix")
-    mix = mix_sources(rows, weights=(5, 2, 1), id_col=ROW, draw_by=("doc_id", "text")).select(ROW, F.col("copies").alias("_copies"))
-    taken = rows.join(Workspace(spark, "mix").keep(mix.where("_copies > 0"), "taken"), ROW)
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select([c for c in docs.columns if c != ROW])
+    taken = take_mix(rows, weights=(5, 2, 1), row_col=ROW, draw_by=("doc_id", "text"))
+    return taken.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Where each document of the mix goes among 24 shards of nearly equal size."""
-    return balanced_shards(docs, shards=24)
+    """The documents of the mix with their place, a shard and a slot in it, among 24 shards of nearly equal size.
+
+    Rows written together have keys in a row, and so have shards and slots. So a few
+    stretches of rows tell the place of every document, and texts are not shuffled.
+    """
+    rows = _with_keys(spark, docs, "shards")
+    places = balanced_shards(rows, shards=24, id_col=ROW)
+    # The upper bits of a key name the task that wrote the row.
+    task = F.shiftright(ROW, 33)
+    stretches = places.groupBy(task.alias("task"), "shard").agg(F.min(ROW).alias("first"), F.max(ROW).alias("last"), F.min("slot").alias("first_slot"))
+    stretches = Workspace(spark, "shards").keep(stretches, "stretches")
+    held = rows.select(F.struct(*[c for c in rows.columns if c != ROW]).alias("doc"), F.col(ROW).alias("key"), task.alias("of"))
+    placed = held.join(stretches, (F.col("of") == F.col("task")) & F.col("key").between(F.col("first"), F.col("last")))
+    taken = {c.lower() for c in docs.columns}
+    shard, slot = (name if name not in taken else f"corpus_{name}" for name in ("shard", "slot"))
+    return placed.select("doc.*", F.col("shard").alias(shard), (F.col("key") - F.col("first") + F.col("first_slot")).alias(slot))
 
 
 STAGES = [
@@ -95,7 +108,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, base: str) -> DataFrame:
-    """All stages over the documents below ``base``; returns the shard and slot of every document taken."""
+    """All stages over the documents below ``base``; returns every document taken, with its shard and slot."""
     work, docs = Workspace(spark, "corpus"), read_documents(spark, base)
     for name, stage in STAGES:
         docs = work.keep(stage(spark, docs, base), name.replace(" ", "-"))
