@@ -61,6 +61,13 @@ def unit_sum(units_col: Column, scale: int) -> Column:
     return (F.sum(units_col).cast(DecimalType(38, 0)) / F.lit(10 ** scale)).cast("double")
 
 
+def unit_mean(total: str, count: str, scale: int) -> Column:
+    """The mean of ``count`` values whose units sum to ``total`` (two column names), rounded half away from zero; NULL if none."""
+    exact = f"cast({total} as decimal(38, 0))"
+    q = f"((2 * abs({exact}) + {count}) div (2 * {count}))"
+    return F.expr(f"case when {count} > 0 then cast(case when {exact} < 0 then -{q} else {q} end as double) / {10 ** scale} end")
+
+
 def exact_sum(col: str, scale: int) -> Column:
     """Exact sum of a column holding ``scale`` decimal places, as a double; NULL if all values are NULL."""
     return unit_sum(units(col, scale), scale)

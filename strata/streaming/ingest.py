@@ -123,6 +123,11 @@ def clean_stream(deduped: DataFrame, stores: DataFrame) -> DataFrame:
     return kept.join(dim, "store_id", "inner").select(*STREAM_SILVER_COLUMNS)
 
 
+def as_changes(added: DataFrame) -> DataFrame:
+    """New Silver rows as they stand in the log of changes."""
+    return added.select("*", F.lit(1).alias("change"), F.lit(None).cast("int").alias("of_batch"))
+
+
 def _current(changes: DataFrame) -> DataFrame:
     """Rows of a log of changes that no later change has withdrawn."""
     withdrawn = changes.filter("change = -1").select(F.col("sale_id").alias("_sale_id"), "of_batch")
@@ -139,7 +144,7 @@ def silver_stream(spark: SparkSession, bronze: str, stores: DataFrame, target: s
         better = batch.filter(F.col("_best._batch_ts") == F.col("_last_ts")).persist()
         try:
             rows = better.select(*[F.col(c if c == "sale_id" else f"_best.{c}").alias(c) for c in fields])
-            out = clean_stream(rows, stores).select("*", F.lit(1).alias("change"), F.lit(None).cast("int").alias("of_batch"))
+            out = as_changes(clean_stream(rows, stores))
             replaced = better.filter("_first_ts < _last_ts").select(F.col("sale_id").alias("_id"))
             if not replaced.isEmpty():
                 log = batch.sparkSession.read.schema(StructType([*out.schema.fields, *StructType.fromDDL("batch_id int").fields]))
@@ -150,7 +155,9 @@ def silver_stream(spark: SparkSession, bronze: str, stores: DataFrame, target: s
         finally:
             better.unpersist()
 
-    return _start(best_rows(_files(spark, schema_of("raw_sales"), files_per_batch).parquet(bronze)), write, checkpoint, trigger, "update")
+    # A Bronze batch done again after a stop replaces its files; the new ones hold the same rows, and the state knows them.
+    landed = _files(spark, schema_of("raw_sales"), files_per_batch).option("ignoreMissingFiles", "true").parquet(bronze)
+    return _start(best_rows(landed), write, checkpoint, trigger, "update")
 
 
 def silver_rows(spark: SparkSession, silver: str) -> DataFrame:
