@@ -50,12 +50,12 @@ def order_time_parse(orders: DataFrame) -> DataFrame:
     return orders.select("order_id", "order_date", ts.alias("order_ts")).withColumn("order_day", utc_date("order_ts"))
 
 
-def known_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each order once with its customer and time in microseconds; without either it drops out."""
-    orders = orders.select("order_id", "category", "is_promo", F.unix_micros(parse_utc_time("order_date")).alias("placed"))
+def known_orders(orders: DataFrame, customers: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Each order once with its customer, time in microseconds and the columns ``also``; without customer or time it drops out."""
+    orders = orders.select("order_id", "category", "is_promo", F.unix_micros(parse_utc_time("order_date")).alias("placed"), *also)
     customers = customers.filter("customer_id IS NOT NULL").dropDuplicates(["order_id"])
     return orders.filter("placed IS NOT NULL").dropDuplicates(["order_id"]).join(customers, "order_id").select(
-        "customer_id", "category", "is_promo", "placed")
+        "customer_id", "category", "is_promo", "placed", *also)
 
 
 def promo_repeat_buying(known: DataFrame, days: int = 30) -> DataFrame:
