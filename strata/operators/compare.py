@@ -22,3 +22,16 @@ def same_bag(a: DataFrame, b: DataFrame) -> bool:
     if [f.name for f in a.schema.fields] != [f.name for f in b.schema.fields]:
         return False
     return bag_difference(a, b).isEmpty()
+
+
+def same_bags(a: DataFrame, copies: list[DataFrame]) -> list[bool]:
+    """For each of ``copies`` whether it holds exactly the rows of ``a``; every table is read and grouped once."""
+    cols, names = a.columns, [f.name for f in a.schema.fields]
+    alike = [i for i, copy in enumerate(copies) if [f.name for f in copy.schema.fields] == names]
+    tagged = a.select(*cols, F.lit(-1).alias("_from"))
+    for i in alike:
+        tagged = tagged.unionByName(copies[i].select(*cols, F.lit(i).alias("_from")))
+    counts = tagged.groupBy(*cols).agg(*[F.count_if(F.col("_from") == i).alias(f"_rows_{i + 1}") for i in (-1, *alike)])
+    differing = counts.agg(*[F.count_if(F.col(f"_rows_{i + 1}") != F.col("_rows_0")) for i in alike]).first() if alike else []
+    same = {i for i, n in zip(alike, differing) if n == 0}
+    return [i in same for i in range(len(copies))]

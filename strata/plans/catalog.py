@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.session import scratch_root
-from strata.sources.files import footer_codecs, list_files
+from strata.sources.files import few_tasks, footer_codecs, list_files
 from strata.sources.generate import sequence_orders
 from strata.sources.storage import UnsupportedCodec, codec_available, normalize_codec, normalize_format, writer_codec
 from strata.sources.tables import SHOP_ORDERS_DDL, read_table
@@ -106,7 +106,7 @@ def table_files(spark: SparkSession, name: str) -> DataFrame:
     Files with no rows are included; commit markers, checksums and other
     hidden files are not.
     """
-    return list_files(spark, table_location(spark, name), suffixes=None)
+    return few_tasks(list_files(spark, table_location(spark, name), suffixes=None))
 
 
 def describe(spark: SparkSession, name: str) -> list[tuple]:
@@ -187,14 +187,17 @@ def insert_with_codec(spark: SparkSession, base: str, fmt: str = "parquet") -> D
     name = f"{schema}.{_unique('orders_codecs')}"
     orders = read_table(spark, base, "shop_orders")
     create_table(spark, name, SHOP_ORDERS_DDL, fmt, "snappy", root)
-    insert(spark, name, orders.filter(F.col("order_id") % 2 == 0), "zstd")
-    insert(spark, name, orders.filter(F.col("order_id") % 2 != 0), "gzip")
-    if default_codec(spark, name) != "snappy":
-        raise RuntimeError("the table's default codec changed")
-    from strata.plans.datasets import file_codec_rows
-
-    result = file_codec_rows(spark, spark.table(name), table_location(spark, name))
-    result.write.mode("overwrite").parquet(f"{root}/_report")
+    try:
+        insert(spark, name, orders.filter(F.col("order_id") % 2 == 0), "zstd")
+        insert(spark, name, orders.filter(F.col("order_id") % 2 != 0), "gzip")
+        if default_codec(spark, name) != "snappy":
+            raise RuntimeError("the table's default codec changed")
+        from strata.plans.datasets import file_codec_rows
+
+        result = file_codec_rows(spark, spark.table(name), table_location(spark, name))
+        result.write.mode("overwrite").parquet(f"{root}/_report")
+    finally:
+        drop_table(spark, name)
     return spark.read.parquet(f"{root}/_report")
 
 
@@ -216,6 +219,7 @@ def drop_recreate_table(spark: SparkSession, base: str) -> DataFrame:
     create_table(spark, name, SHOP_ORDERS_DDL, "parquet", "snappy", root)
     insert(spark, name, orders)
     row = drop_recreate(spark, name, SHOP_ORDERS_DDL, "parquet", "snappy", root)
+    drop_table(spark, name)
     return spark.createDataFrame([row], "table_name string, existed boolean, rows_after bigint, files_after bigint")
 
 

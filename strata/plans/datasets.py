@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.compare import same_bag
+from strata.operators.compare import same_bags
 from strata.session import scratch_root
 from strata.sources.export import export_csv, read_csv_text
 from strata.sources.files import codec_audit, dataset_summary, list_files, single_codec
@@ -36,8 +36,8 @@ def keep_report(spark: SparkSession, rows: list[tuple], schema: str, path: str)
 
 
 def codec_roundtrip(spark: SparkSession, df: DataFrame, fmt: str, codecs: list[str], root: str) -> list[tuple]:
-    """Write ``df`` once per codec, read it back and compare: (codec, status, rows, same_rows, footer codec)."""
-    out = []
+    """Write ``df`` once per codec, read all back and compare: (codec, status, rows, same_rows, footer codec)."""
+    out, written = [], []
     for requested in codecs:
         if not codec_available(spark, fmt, requested, root):
             out.append((requested, "unsupported", None, None, None))
@@ -46,8 +46,10 @@ def codec_roundtrip(spark: SparkSession, df: DataFrame, fmt: str, codecs: list[s
         path = f"{root}/{fmt}_{requested}"
         write_dataset(df, path, fmt, codec)
         _, _, rows, footer = dataset_summary(spark, path)
-        out.append((requested, "ok", rows, same_bag(df, read_dataset(spark, path, fmt)), footer))
-    return out
+        out.append((requested, "ok", rows, footer))
+        written.append(read_dataset(spark, path, fmt))
+    same = iter(same_bags(df, written))
+    return [(*row[:3], next(same), row[3]) if row[1] == "ok" else row for row in out]
 
 
 def parquet_codec_roundtrip(spark: SparkSession, base: str) -> DataFrame:

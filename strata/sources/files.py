@@ -37,9 +37,14 @@ def list_files(spark: SparkSession, root: str, suffixes: tuple[str, ...] | None
     return listed
 
 
+def few_tasks(listing: DataFrame) -> DataFrame:
+    """A listing in at most eight tasks; Spark plans a task for every ordinary-sized file, though none is opened."""
+    return listing.coalesce(8)
+
+
 def footprint(spark: SparkSession, root: str, suffixes: tuple[str, ...] | None = DATA_SUFFIXES) -> DataFrame:
     """One row: files (data files) and bytes (their total size) below ``root``."""
-    return list_files(spark, root, suffixes).agg(
+    return few_tasks(list_files(spark, root, suffixes)).agg(
         F.count("*").alias("files"), F.coalesce(F.sum("file_size_in_bytes"), F.lit(0)).cast("bigint").alias("bytes")
     )
 
