@@ -7,7 +7,10 @@ all ranks, with a bitmap over its words above it, and so on: finding the first s
 bit on each level takes the same few steps however many pairs wait. Each rank has a
 bucket with the places of its pairs in a linked list of parts. A merge changes its
 neighbours' pairs, and their old entries stay where they are and are skipped when their
-turn comes. So a piece of a million bytes takes time nearly in proportion to its length.
+turn comes.
+
+The different pieces of many texts lie in one list and share one queue, so a bucket is
+merged at a time and not a pair. A piece of a million bytes is just a longer stretch.
 """
 
 from __future__ import annotations
@@ -16,10 +19,11 @@ import base64
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from heapq import heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,14 +35,14 @@ from strata.llm.common import batches_of, read_documents, text_bytes
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Bits in a word of the bitmaps, as a power of two.
 WORD_BITS = 6
-#: Bytes of pieces, with their tokens, that a task remembers.
-REMEMBERED_BYTES = 32 << 20
+#: About how many bytes of texts a task encodes at a time.
+TEXT_BYTES = 6 << 20
 NONE = -1
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The rank of each token, which is also its id, and the pattern that cuts texts."""
+    """The rank of each token, which is also its id, and the pattern that cuts texts. Every single byte is a token."""
 
     ranks: dict[bytes, int]
     pattern: str = PATTERN
@@ -50,97 +54,150 @@ def read_vocabulary(path: str, pattern: str = PATTERN) -> Vocabulary:
         return Vocabulary({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}, pattern)
 
 
+class Merges:
+    """Which two tokens join into which: the sorted ``keys`` of all such pairs and the rank of each one's ``joint`` token.
+
+    ``hasty`` marks the tokens that may join a neighbour into one of a lower rank
+    than their own. Training gives few or none of them.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.ranks, self.hasty = ranks, np.zeros(max(ranks.values()) + 1, bool)
+        self.byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+        found = []
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    found.append((left << 32 | right, rank))
+                    self.hasty[[x for x in (left, right) if x > rank]] = True
+        self.keys, joint = np.array(sorted(found), np.int64).reshape(-1, 2).T.copy()
+        self.joint = joint.astype(np.int32)
+
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair's joint token, or NONE."""
+        if not len(self.keys):
+            return np.full(len(left), NONE, np.int32)
+        keys = (left.astype(np.int64) << 32) + right
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.joint[at], np.int32(NONE))
+
+
 class RankQueue:
-    """Places by rank; gives the lowest rank first, and within a rank the leftmost place."""
+    """Buckets of places by rank; gives the bucket of the lowest rank first."""
 
     def __init__(self, ranks: int) -> None:
-        self.buckets: dict[int, list[int]] = {}
+        self.buckets: dict[int, list[np.ndarray]] = {}
         self.levels: list[list[int]] = []
         while not self.levels or ranks > 1:
             ranks = -(-ranks >> WORD_BITS)
             self.levels.append([0] * ranks)
 
-    def push(self, rank: int, place: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket:
-            heappush(bucket, place)
-            return
-        self.buckets[rank] = [place]
-        for words in self.levels:
-            rank, bit = rank >> WORD_BITS, rank & (1 << WORD_BITS) - 1
-            words[rank] |= 1 << bit
+    def push(self, ranks: np.ndarray, places: np.ndarray) -> None:
+        """Put each place into the bucket of its rank; those of rank NONE are left out."""
+        order = np.argsort(ranks, kind="stable")
+        order = order[np.searchsorted(ranks[order], 0):]
+        ranks, places = ranks[order], places[order]
+        begins = np.flatnonzero(np.diff(ranks, prepend=NONE)).tolist()
+        for rank, begin, end in zip(ranks[begins].tolist(), begins, [*begins[1:], len(ranks)]):
+            bucket = self.buckets.get(rank)
+            if bucket is not None:
+                bucket.append(places[begin:end])
+                continue
+            self.buckets[rank] = [places[begin:end]]
+            for words in self.levels:
+                rank, bit = rank >> WORD_BITS, rank & (1 << WORD_BITS) - 1
+                words[rank] |= 1 << bit
 
-    def pop(self) -> tuple[int, int] | None:
+    def pop(self) -> tuple[int, np.ndarray] | None:
+        """The lowest rank and its places in order, each once; None when nothing waits."""
         if not self.levels[-1][0]:
             return None
         rank = 0
         for words in reversed(self.levels):
             rank = (rank << WORD_BITS) + (words[rank] & -words[rank]).bit_length() - 1
-        place = heappop(self.buckets[rank])
-        if not self.buckets[rank]:
-            at = rank
-            for words in self.levels:
-                at, bit = at >> WORD_BITS, at & (1 << WORD_BITS) - 1
-                words[at] &= ~(1 << bit)
-                if words[at]:
-                    break
-        return rank, place
-
-
-def merge_piece(piece: bytes, ranks: dict[bytes, int], queue: RankQueue, longest: int) -> list[int]:
-    """The token ids of one piece. ``queue`` is empty before and after; no token has more than ``longest`` bytes."""
-    whole = ranks.get(piece)
-    if whole is not None:
-        return [whole]
-    n = len(piece)
-    # Parts form a linked list: each is known by its first byte and ends where the next one begins.
-    after, before, pair = list(range(1, n + 1)), list(range(-1, n - 1)), [NONE] * n
-
-    def look(place: int) -> None:
-        """Note the rank of the part at ``place`` joined with the one after it."""
-        middle = after[place]
-        rank = NONE
-        if middle < n and after[middle] - place <= longest:
-            rank = ranks.get(piece[place:after[middle]], NONE)
-        pair[place] = rank
-        if rank != NONE:
-            queue.push(rank, place)
-
-    for place in range(n):
-        look(place)
+        at = rank
+        for words in self.levels:
+            at, bit = at >> WORD_BITS, at & (1 << WORD_BITS) - 1
+            words[at] ^= 1 << bit
+            if words[at]:
+                break
+        bucket = self.buckets.pop(rank)
+        return rank, np.unique(np.concatenate(bucket) if len(bucket) > 1 else bucket[0])
+
+
+def merge_pieces(pieces: list[bytes], merges: Merges) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids of all pieces, one after the other, and how many each piece has."""
+    # A place per byte, and one of token NONE before and after each piece, which joins with nothing.
+    walls = np.cumsum([0, *(len(piece) + 1 for piece in pieces)])
+    token = merges.byte[np.frombuffer(b"\0".join([b"", *pieces, b""]), np.uint8)] if pieces else np.array([NONE], np.int32)
+    token[walls] = NONE
+    after, before = np.arange(1, len(token) + 1, dtype=np.int32), np.arange(-1, len(token) - 1, dtype=np.int32)
+    pair = np.append(merges.rank(token[:-1], token[1:]), np.int32(NONE))
+    queue = RankQueue(len(merges.hasty))
+    queue.push(pair, np.arange(len(token), dtype=np.int32))
     while (found := queue.pop()) is not None:
-        rank, place = found
-        if pair[place] != rank:
+        rank, places = found
+        places = waiting = places[pair[places] == rank]
+        if len(places) > 1:
+            # Where pairs overlap in a row, every other one is merged, from the left.
+            at = np.arange(len(places))
+            begins = np.append(True, after[places[:-1]] != places[1:])
+            places = places[(at - np.maximum.accumulate(np.where(begins, at, 0))) % 2 == 0]
+        if merges.hasty[rank] and len(places):
+            # Of a piece's merges from left to right, one may bring forth a pair of lower rank. What lies to its right waits for that.
+            merged = np.full(len(places), rank, np.int32)
+            left = np.where(np.append(False, after[after[places[:-1]]] == places[1:]), merged, token[before[places]])
+            forth = np.stack([merges.rank(left, merged), merges.rank(merged, token[after[after[places]]])])
+            lower = places[((forth != NONE) & (forth < rank)).any(axis=0)]
+            if len(lower):
+                some, first = np.unique(np.searchsorted(walls, lower), return_index=True)
+                last = np.full(len(walls), len(token))
+                last[some] = lower[first]
+                waiting = waiting[waiting > last[np.searchsorted(walls, waiting)]]
+                queue.push(np.full(len(waiting), rank), waiting)
+                places = places[places <= last[np.searchsorted(walls, places)]]
+        if not len(places):
             continue
-        gone = after[place]
-        after[place], pair[gone] = after[gone], NONE
-        if after[gone] < n:
-            before[after[gone]] = place
-        look(place)
-        if before[place] >= 0:
-            look(before[place])
-    parts, place = [], 0
-    while place < n:
-        parts.append(ranks[piece[place:after[place]]])
-        place = after[place]
-    return parts
-
-
-class PieceTokens(dict):
-    """The tokens of pieces as little-endian unsigned 32-bit integers: worked out when first asked for, then remembered."""
-
-    def __init__(self, ranks: dict[bytes, int]) -> None:
-        super().__init__()
-        self.ranks, self.queue, self.longest, self.held = ranks, RankQueue(max(ranks.values()) + 1), max(map(len, ranks)), 0
-
-    def __missing__(self, piece: str) -> bytes:
-        found = np.array(merge_piece(piece.encode(), self.ranks, self.queue, self.longest), "<u4").tobytes()
-        if self.held > REMEMBERED_BYTES:
-            self.clear()
-            self.held = 0
-        self[piece] = found
-        self.held += 200 + len(piece) + len(found)
-        return found
+        gone = after[places]
+        follows = after[gone]
+        token[places], token[gone], pair[gone] = rank, NONE, NONE
+        after[places], before[follows] = follows, places
+        changed = np.concatenate([places, before[places]])
+        pair[changed] = ranks = merges.rank(token[changed], token[after[changed]])
+        queue.push(ranks, changed)
+    left = token != NONE
+    return token[left], np.diff(np.cumsum(left)[walls])
+
+
+class Numbers(dict):
+    """Numbers pieces from 0 in the order in which they are first asked for."""
+
+    def __missing__(self, piece: str) -> int:
+        self[piece] = number = len(self)
+        return number
+
+
+def encode_all(texts: list[str], pattern: str, merges: Merges) -> list[bytes]:
+    """The tokens of each text as little-endian unsigned 32-bit integers. Each different piece is merged once."""
+    cut, numbers = regex.compile(pattern).findall, Numbers()
+    of_text = [np.fromiter(map(numbers.__getitem__, cut(text)), np.int32) for text in texts]
+    pieces = [piece.encode() for piece in numbers]
+    # A piece that is a token is never taken apart.
+    whole = np.array([merges.ranks.get(piece, NONE) for piece in pieces], np.int64)
+    apart = whole == NONE
+    merged, counts = merge_pieces([piece for piece, a in zip(pieces, apart) if a], merges)
+    lengths = np.ones(len(pieces), np.int64)
+    lengths[apart] = counts
+    ids = np.repeat(whole, lengths)
+    ids[np.repeat(apart, lengths)] = merged
+    starts, ids = np.cumsum(lengths) - lengths, ids.astype("<u4")
+
+    def tokens(found: np.ndarray) -> bytes:
+        n = lengths[found]
+        return ids[np.repeat(starts[found] - np.cumsum(n) + n, n) + np.arange(n.sum())].tobytes()
+
+    return [tokens(found) for found in of_text]
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -151,13 +208,14 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id"
     take time and memory in proportion. Bytes that aren't UTF-8 count as U+FFFD. Rows
     that repeat an id are each returned. An empty table gives an empty result.
     """
-    ranks, pattern = vocabulary.ranks, vocabulary.pattern
+    merges, pattern = Merges(vocabulary.ranks), vocabulary.pattern
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cut, tokens = regex.compile(pattern).findall, PieceTokens(ranks)
         for ids, texts in batches_of(["id", "text"], batches):
-            encoded = [b"".join(map(tokens.__getitem__, cut(text.as_py().decode("utf-8", "replace")))) for text in texts]
-            yield pa.record_batch({"id": ids, "tokens": pa.array(encoded, pa.binary())})
+            part = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)) // TEXT_BYTES
+            for begin, end in pairwise([*np.flatnonzero(np.diff(part, prepend=-1)).tolist(), len(part)]):
+                found = [text.decode("utf-8", "replace") for text in texts[begin:end].to_pylist()]
+                yield pa.record_batch({"id": ids[begin:end], "tokens": pa.array(encode_all(found, pattern, merges), pa.binary())})
 
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), text_bytes(text_col).alias("text")).mapInArrow(encode, f"id {kind}, tokens binary")

@@ -63,6 +63,6 @@ def test_merges_by_any_ranks():
         order = [*single, *draw.sample(sorted(longer), len(longer))]
         draw.shuffle(order)
         vocabulary = tokens.Vocabulary({token: rank for rank, token in enumerate(order)}, r"[ab]+")
-        piece = "".join(draw.choices("ab", k=draw.randrange(1, 40)))
-        found = tokens.merge_piece(piece.encode(), vocabulary.ranks, tokens.RankQueue(len(order)), 4)
-        assert found == library(vocabulary).encode_ordinary(piece)
+        pieces = ["".join(draw.choices("ab", k=draw.randrange(1, 40))) for _ in range(20)]
+        found = tokens.encode_all(pieces, vocabulary.pattern, tokens.Merges(vocabulary.ranks))
+        assert [np.frombuffer(f, "<u4").tolist() for f in found] == [library(vocabulary).encode_ordinary(piece) for piece in pieces]
