@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.functions.money import amounts, unit_sum, units
 from strata.functions.time import utc_date
 from strata.operators import clean
 from strata.session import scratch_root
-from strata.sources.storage import read_dataset, write_dataset
+from strata.sources.storage import write_dataset
 from strata.sources.tables import read_table
 
 STATE = ["store_id", "item_id", "quantity", "unit_price", "discount_pct", "sale_ts", "customer_email"]
@@ -37,24 +38,35 @@ def sale_versions(landed: DataFrame) -> DataFrame:
     )
 
 
-def extend_history(landed: DataFrame, root: str, load: int) -> DataFrame:
+def _stored(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
+    """Rows of all loads below ``path``, with the load and the part of the sale ids they were stored under."""
+    return spark.read.schema(StructType([*columns.fields, *StructType.fromDDL("part bigint, load int").fields])).parquet(path)
+
+
+def extend_history(landed: DataFrame, root: str, load: int, ids_per_part: int = 1_000_000) -> DataFrame:
     """Add the rows of load number ``load`` (from 0) to the history below ``root``; returns all versions.
 
-    Landed rows are kept per load, and each load leaves a whole history under its
-    own number. Only sales that occur in the load are worked out again; the others
-    are taken over. Running a load again replaces it, so nothing is counted twice.
+    Landed rows and versions are kept in parts of ``ids_per_part`` neighbouring sale
+    ids. Only parts with a sale in the load are read and worked out again, and they are
+    written under the number of the load; for the others the last such folder still
+    holds. As ids are given in order, a day's load touches the newest parts and those of a few
+    late corrections. Running the last load again replaces it, so nothing is counted twice.
     """
     spark = landed.sparkSession
-    write_dataset(landed, f"{root}/landed/{load}", "parquet", "zstd")
-    new = read_dataset(spark, f"{root}/landed/{load}", "parquet")
-    versions = sale_versions(new)
-    if load:
-        touched = new.select("sale_id").distinct()
-        landings = spark.read.parquet(*[f"{root}/landed/{n}" for n in range(load + 1)])
-        earlier = read_dataset(spark, f"{root}/versions/{load - 1}", "parquet")
-        versions = sale_versions(landings.join(touched, "sale_id", "left_semi")).unionByName(earlier.join(touched, "sale_id", "left_anti"))
-    write_dataset(versions, f"{root}/versions/{load}", "parquet", "zstd")
-    return read_dataset(spark, f"{root}/versions/{load}", "parquet")
+    part = F.floor(F.col("sale_id") / F.lit(ids_per_part)).cast("bigint")
+    write_dataset(landed.filter("sale_id is not null").withColumn("part", part), f"{root}/landed/load={load}", "parquet", "zstd", partition_by=("part",))
+    landings = _stored(spark, f"{root}/landed", landed.schema).filter(F.col("load") <= load)
+    touched = [row.part for row in landings.filter(F.col("load") == load).select("part").distinct().collect()]
+    versions = sale_versions(landings.filter(F.col("part").isin(touched)))
+    write_dataset(versions.withColumn("part", part), f"{root}/versions/load={load}", "parquet", "zstd", partition_by=("part",))
+    return stored_history(spark, root, versions.schema, load)
+
+
+def stored_history(spark: SparkSession, root: str, columns: StructType, load: int) -> DataFrame:
+    """All versions below ``root`` as of load number ``load``: each part as the last load that touched it left it."""
+    stored = _stored(spark, f"{root}/versions", columns).filter(F.col("load") <= load)
+    last = stored.groupBy(F.col("part").alias("of_part")).agg(F.max("load").alias("last"))
+    return stored.join(last, (F.col("part") == F.col("of_part")) & (F.col("load") == F.col("last"))).select(columns.names)
 
 
 def month_close_restatement(versions: DataFrame, stores: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The history of sales, extended load by load."""
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -29,3 +30,17 @@ def test_a_late_correction_splits_a_span_and_a_resent_sale_opens_none(spark):
     versions = history.extend_history(landed[1], root, 1).orderBy("version").collect()
     assert [(r.version, r.quantity) for r in versions] == [(1, 1), (2, 2), (3, 1)]
     assert [r.valid_to for r in versions] == [versions[1].valid_from, versions[2].valid_from, None]
+
+
+def test_a_load_of_one_sale_touches_one_part(spark, sf01, tmp_path):
+    sales = read_table(spark, sf01, "raw_sales").checkpoint()
+    one = sales.filter("sale_id is not null").orderBy("sale_id").limit(1)
+    corrected = one.withColumn("quantity", F.lit(77)).withColumn("loaded_at", F.timestamp_add("DAY", F.lit(400), "loaded_at")).checkpoint()
+    history.extend_history(sales, str(tmp_path), 0, ids_per_part=2000)
+    assert len(os.listdir(tmp_path / "versions" / "load=0")) > 5
+    for _ in range(2):
+        extended = history.extend_history(corrected, str(tmp_path), 1, ids_per_part=2000)
+        for kept in ("landed", "versions"):
+            assert len([name for name in os.listdir(tmp_path / kept / "load=1") if name.startswith("part=")]) == 1
+        assert same_bag(extended, history.sale_versions(sales.unionByName(corrected)))
+    assert history.extend_history(sales.limit(0), f"{tmp_path}/none", 0).count() == 0
