@@ -36,7 +36,8 @@ def format_chats(turns: DataFrame, learned_role: str = "assistant") -> DataFrame
 
     Turns are sorted by number, null first; turns with the same number by role and
     text. Null roles and texts are empty. Repeated rows are repeated turns. Rows
-    without a conv_id form one conversation. An empty table gives an empty result.
+    without a conv_id form one conversation. Very long texts are formatted whole. An empty
+    table gives an empty result.
     """
     rows = turns.select("conv_id", F.struct(
         "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")).alias("said"))

@@ -88,7 +88,8 @@ def find_items(
     than ``width`` words is found where its words stand together unchanged.
     Repeated documents are reported once. Documents without an id can't be named
     and are left out. An item that several rows repeat is reported under each id.
-    An empty table on either side gives an empty result.
+    Very long documents are searched to their end. An empty table on either side gives
+    an empty result.
     """
     work = Workspace(docs.sparkSession, "decontaminate")
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")

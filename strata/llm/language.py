@@ -136,7 +136,7 @@ def identify_languages(
     """Add ``lang_pred`` and ``score`` (0 to 1) to the id of every document, and to the column ``keep`` if one is named.
 
     A text that is null or has no letter, and any text without a model, is
-    ``und`` with score 0. Repeated rows and rows without an id are each returned.
+    ``und`` with score 0. Very long texts are judged whole. Repeated rows and rows without an id are each returned.
     An empty table gives an empty result.
     """
 

@@ -119,7 +119,7 @@ def hard_negatives(
     long. Ties go to the smaller id; where fewer rows fit, all are returned. Rows
     without an id or a label, null vectors, and those with a null, infinite or
     not-a-number component take no part. A shorter vector counts as filled up with
-    zeros. Of rows that repeat an id, the least by label and vector counts. An empty
+    zeros, and very long ones are compared in full. Of rows that repeat an id, the least by label and vector counts. An empty
     table gives an empty result.
     """
     work = Workspace(vectors.sparkSession, "negatives")

@@ -248,7 +248,7 @@ def remove_repeats(docs: DataFrame, least: int = 100, id_col: str = "doc_id", te
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs removed) and
     ``kept``, the bytes that are left. What is a repeat is judged on the input.
 
-    Null texts are empty. Texts shorter than ``least`` are kept. Rows that repeat an
+    Null texts are empty. Very long texts are treated whole. Texts shorter than ``least`` are kept. Rows that repeat an
     id count as one document and are each returned. Rows without an id have no
     place in the order: they are returned whole and don't count as earlier text.
     An empty table gives an empty result.

@@ -95,7 +95,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, scale: float = 25
     Vectors without an id, null vectors, and those with a null, infinite or
     not-a-number component take no part. A shorter vector counts as filled up
     with zeros. Rows with the query's own id are not its candidates; rows that
-    repeat an id count once. An empty table gives an empty result.
+    repeat an id count once. Very long vectors are compared in full. An empty table gives
+    an empty result.
     """
     work = Workspace(vectors.sparkSession, "search")
     rows = work.keep(whole_vectors(vectors, scale, id_col, vector_col).dropDuplicates(["vec_id"]), "vectors")

@@ -23,7 +23,8 @@ def balanced_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_c
     Returns the id, ``size`` (UTF-8 bytes of the text plus eight), ``text_crc32``,
     ``shard`` (from 0) and ``slot`` (the place inside the shard, from 0 without gaps).
 
-    A null text counts as empty. Documents without an id come last. Repeated
+    A null text counts as empty. A very long text stays in one shard, which it may fill
+    beyond the target alone. Documents without an id come last. Repeated
     rows each get a slot of their own; between rows that agree in id, size and
     checksum any order is the same. An empty table gives an empty result, and
     with fewer documents than shards some shards stay empty.

@@ -124,7 +124,8 @@ def near_duplicates(docs: DataFrame, words: int = 3, radius: int = 2, id_col: st
     Returns ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``, the
     smallest id in the group.
 
-    Null and empty texts have the fingerprint 0 and are linked like any other.
+    Null and empty texts have the fingerprint 0 and are linked like any other. That of a
+    very long text covers all its words.
     Rows that repeat an id are each returned. A row without an id gets the group
     of its fingerprint but never names one; the group is null where no row has
     an id. An empty table gives an empty result.

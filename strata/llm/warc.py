@@ -41,7 +41,7 @@ def write_archives(pages: DataFrame, path: str, captured_at: str, revisit_from:
 
     Of pages with the same payload of at least ``revisit_from`` bytes, the one with
     the smallest id is a response and the others are revisits that refer to it. A
-    null payload is empty. Without any id among them, all are responses. Line breaks
+    null payload is empty, and a very long one is written whole. Without any id among them, all are responses. Line breaks
     in an address are removed; a null address is empty.
     """
     work = Workspace(pages.sparkSession, "warc")
