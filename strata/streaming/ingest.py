@@ -31,6 +31,7 @@ By default a query stops when the available input is processed. Pass another
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +46,9 @@ RAW_REQUIRED = ("item_id", "sale_ts", "loaded_at")
 STREAM_SILVER_COLUMNS = clean.SILVER_COLUMNS + ["loaded_at"]
 LATENESS_MICROS = 48 * 3_600_000_000
 UNTIL_DONE = {"availableNow": True}
+#: Files of a batch when nothing else is asked for, and how many of their schemas are read at a time.
+FILES_PER_BATCH = 1000
+SCHEMAS_AT_ONCE = 16
 
 
 def run_available(query: StreamingQuery) -> None:
@@ -77,8 +81,13 @@ def _enforce(df: DataFrame, required: tuple[str, ...]) -> DataFrame:
 def check_file_schemas(spark: SparkSession, files: list[str]) -> None:
     """Refuse files whose own columns are not exactly the declared ones; a reader would fill in NULL for missing ones."""
     declared = {(f.name, f.dataType) for f in schema_of("raw_sales").fields}
-    for file in files:
-        found = {(f.name, f.dataType) for f in spark.read.parquet(file).schema.fields}
+
+    def columns(file: str) -> set:
+        return {(f.name, f.dataType) for f in spark.read.parquet(file).schema.fields}
+
+    with ThreadPoolExecutor(SCHEMAS_AT_ONCE) as pool:
+        schemas = list(pool.map(columns, files))
+    for file, found in zip(files, schemas):
         if found != declared:
             raise ValueError(f"{file} breaks the declared schema: {sorted(name for name, _ in found ^ declared)}")
 
@@ -87,10 +96,10 @@ def bronze_stream(spark: SparkSession, landing: str, target: str, checkpoint: st
                   files_per_batch: int | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Land arriving sale files into Bronze as Parquet with snappy, the declared schema enforced.
 
-    Every new file's schema is read before its batch lands, so ``files_per_batch``
-    also bounds that work.
+    Every new file's schema is read before its batch lands. ``files_per_batch``
+    bounds that work too, and is never unlimited.
     """
-    stream = _enforce(_files(spark, schema_of("raw_sales"), files_per_batch).parquet(landing), RAW_REQUIRED)
+    stream = _enforce(_files(spark, schema_of("raw_sales"), files_per_batch or FILES_PER_BATCH).parquet(landing), RAW_REQUIRED)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         files = batch.select("_file").distinct().collect()
