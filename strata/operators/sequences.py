@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.orders import ORDER_TIME_PARSE_SQL, known_orders
+from strata.operators import orders as shop_orders
 from strata.sources.tables import read_table
 
 
@@ -37,12 +37,12 @@ def next_category(known: DataFrame) -> DataFrame:
 
 
 def next_category_job(spark: SparkSession, base: str) -> DataFrame:
-    return next_category(known_orders(read_table(spark, base, "shop_orders"), read_table(spark, base, "order_customers")))
+    return next_category(shop_orders.known_orders(read_table(spark, base, "shop_orders"), read_table(spark, base, "order_customers")))
 
 
 # DuckDB SQL stating the result over the raw tables; used to test the job.
 NEXT_CATEGORY_SQL = f"""
-WITH t AS ({ORDER_TIME_PARSE_SQL}),
+WITH t AS ({shop_orders.ORDER_TIME_PARSE_SQL}),
 k AS (
   SELECT DISTINCT c.customer_id AS id, o.category AS category, t.order_ts AS ts
   FROM shop_orders o JOIN t USING (order_id) JOIN order_customers c USING (order_id)

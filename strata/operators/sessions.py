@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from strata.functions.money import unit_sum, units
 from strata.functions.time import MICROS_PER_DAY
 from strata.operators import clean
-from strata.operators.clean import SILVER_SALES_SQL
-from strata.operators.orders import ORDER_TIME_PARSE_SQL, known_orders
+from strata.operators import orders as shop_orders
 from strata.sources.tables import read_table
 
 
@@ -50,7 +49,7 @@ def customer_lifetime(silver: DataFrame, quiet_days: int = 90) -> DataFrame:
 
 
 def order_sessions_job(spark: SparkSession, base: str) -> DataFrame:
-    return order_sessions(known_orders(read_table(spark, base, "shop_orders"), read_table(spark, base, "order_customers"), also=("price", "qty")))
+    return order_sessions(shop_orders.known_orders(read_table(spark, base, "shop_orders"), read_table(spark, base, "order_customers"), also=("price", "qty")))
 
 
 def customer_lifetime_job(spark: SparkSession, base: str) -> DataFrame:
@@ -59,7 +58,7 @@ def customer_lifetime_job(spark: SparkSession, base: str) -> DataFrame:
 
 # DuckDB SQL stating each result above, over the raw tables; used to test the jobs.
 ORDER_SESSIONS_SQL = f"""
-WITH t AS ({ORDER_TIME_PARSE_SQL}),
+WITH t AS ({shop_orders.ORDER_TIME_PARSE_SQL}),
 k AS (
   SELECT DISTINCT o.order_id, CAST(o.price AS DECIMAL(18, 2)) * o.qty AS amount, c.customer_id, t.order_ts
   FROM shop_orders o JOIN t USING (order_id) JOIN order_customers c USING (order_id)
@@ -75,7 +74,7 @@ FROM numbered GROUP BY customer_id, n
 """
 
 CUSTOMER_LIFETIME_SQL = f"""
-WITH c AS (SELECT customer_email, min(sale_date) AS f, max(sale_date) AS l FROM ({SILVER_SALES_SQL}) GROUP BY customer_email),
+WITH c AS (SELECT customer_email, min(sale_date) AS f, max(sale_date) AS l FROM ({clean.SILVER_SALES_SQL}) GROUP BY customer_email),
 d AS (SELECT l - f AS days, l <= (SELECT max(l) FROM c) - 90 AS gone FROM c),
 n AS (SELECT days, count(*) AS k, count(*) FILTER (WHERE gone) AS left_customers FROM d GROUP BY days),
 r AS (SELECT *, CAST(sum(k) OVER (ORDER BY days DESC) AS BIGINT) AS at_risk FROM n)
