@@ -165,7 +165,9 @@ def create_table_with_codec(spark: SparkSession, base: str, fmt: str = "orc", co
     name = f"{schema}.{_unique('orders_typed')}"
     ddl = read_table(spark, base, "shop_orders").schema.toDDL()
     create_table(spark, name, ddl, fmt, codec, root)
-    return spark.createDataFrame(describe(spark, name), "position int, col_name string, data_type string, format string, codec string")
+    columns = describe(spark, name)
+    drop_table(spark, name)
+    return spark.createDataFrame(columns, "position int, col_name string, data_type string, format string, codec string")
 
 
 def insert_select_positional(spark: SparkSession, base: str) -> DataFrame:
