@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from strata.functions.time import utc_date
 from strata.operators import clean, marts
 from strata.operators.compare import bag_difference
-from strata.sources.storage import read_dataset, write_dataset
+from strata.sources.storage import near_values, read_dataset, write_dataset
 from strata.sources.tables import schema_of
 
 LAYOUTS = {
@@ -122,9 +122,8 @@ def reload_month(delivered: DataFrame, root: str, month: str, load: int) -> Mont
     if ids.isEmpty():
         return lake._commit()
     lake._replace("bronze/sales", delivered, F.lit(month), [month])
-    # Ids are given in order of time, so their range lets the scan skip most of the other months.
-    first, last = ids.agg(F.min("_id"), F.max("_id")).first()
-    near = F.col("sale_id").isNull() | F.col("sale_id").between(first, last)
+    # Ids are given in order of time, so the scan can skip most of the other months.
+    near = near_values(ids, "sale_id")
     settled = clean.silver(_of_sales(lake.read("bronze/sales").filter(near), ids, "left_semi"), lake.stores()).checkpoint()
     changed = bag_difference(_of_sales(before.read("silver/sales").filter(near), ids, "left_semi"), settled)
     months = [r.month for r in changed.select(month_of(F.col("sale_date")).alias("month")).distinct().collect()]

@@ -169,6 +169,24 @@ def write_dataset(
     out.write.mode(mode).format(layout.format).options(**opts).partitionBy(*partition_by).save(path)
 
 
+def near_values(wanted: DataFrame, column: str, block: int = 1_000_000, stretches: int = 100) -> Column:
+    """A filter on ``column`` that passes every value of the only column of ``wanted``, and more values only near them.
+
+    It is made of plain ranges, so a scan can skip files and row groups by their least and
+    greatest value. Use it before a join on ids that are given in order of time. Values are taken in
+    blocks of ``block``; the ``stretches`` - 1 widest gaps between blocks are left out.
+    """
+    blocks = [r[0] for r in wanted.select(F.floor(F.col(wanted.columns[0]) / block).alias("b")).distinct().orderBy(F.col("b").asc_nulls_first()).collect()]
+    near = F.col(column).isNull() if None in blocks else F.lit(False)
+    blocks = [b for b in blocks if b is not None]
+    gaps = sorted((after - before, n) for n, (before, after) in enumerate(zip(blocks, blocks[1:]), 1) if after > before + 1)
+    cuts = [0, *sorted(n for _, n in gaps[len(gaps) - min(len(gaps), stretches - 1):]), len(blocks)]
+    for begin, end in zip(cuts, cuts[1:]):
+        if begin < end:
+            near |= F.col(column).between(blocks[begin] * block, (blocks[end - 1] + 1) * block - 1)
+    return near
+
+
 def read_dataset(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     return spark.read.format(normalize_format(fmt)).load(path)
 

@@ -40,6 +40,7 @@ from pyspark.sql.types import StructType
 
 from strata.functions.money import unit_sum, units
 from strata.operators import clean
+from strata.sources.storage import near_values
 from strata.sources.tables import RAW_SALES_DDL, schema_of
 
 RAW_REQUIRED = ("item_id", "sale_ts", "loaded_at")
@@ -157,7 +158,8 @@ def silver_stream(spark: SparkSession, bronze: str, stores: DataFrame, target: s
             replaced = better.filter("_first_ts < _last_ts").select(F.col("sale_id").alias("_id"))
             if not replaced.isEmpty():
                 log = batch.sparkSession.read.schema(StructType([*out.schema.fields, *StructType.fromDDL("batch_id int").fields]))
-                earlier = _current(log.orc(target).filter(F.col("batch_id") < batch_id))
+                # Sales are landed about in order of their ids, so this skips the batches far from those corrected.
+                earlier = _current(log.orc(target).filter((F.col("batch_id") < batch_id) & near_values(replaced, "sale_id")))
                 old = earlier.join(replaced, F.col("sale_id").eqNullSafe(F.col("_id")), "left_semi")
                 out = out.unionByName(old.select(*STREAM_SILVER_COLUMNS, F.lit(-1).alias("change"), F.col("batch_id").alias("of_batch")))
             out.write.mode("overwrite").option("compression", "zstd").orc(f"{target}/batch_id={batch_id}")

@@ -133,3 +133,18 @@ def test_rows_per_codec_under_a_path_that_needs_escapes(spark, scratch):
     spark.range(30).write.option("compression", "zstd").parquet(root)
     spark.range(12).write.mode("append").option("compression", "gzip").parquet(root)
     assert {r.codec: r.rows for r in file_codec_rows(spark, spark.read.parquet(root), root).collect()} == {"zstd": 30, "gzip": 12}
+
+
+def test_near_values_pass_all_wanted_and_skip_far_ones(spark, tmp_path):
+    wanted = spark.createDataFrame([(5,), (17,), (None,), (90_001,), (-3,), (90_001,)], "id bigint")
+    rows = spark.range(-20, 100_000).selectExpr("id", "id as copy").unionByName(spark.sql("select cast(null as bigint) as id, 0L as copy"))
+
+    def passed(stretches, of=wanted):
+        return {r.id for r in rows.filter(storage.near_values(of, "id", 10, stretches)).collect()}
+
+    assert passed(100) == {None, *range(-10, 20), *range(90_000, 90_010)}
+    assert passed(1) == {None, *range(-10, 90_010)}
+    assert passed(100, wanted.filter("id = 5")) == set(range(10)) and passed(100, wanted.limit(0)) == set()
+    rows.repartitionByRange(4, "id").write.orc(str(tmp_path / "ids"))
+    plan = spark.read.orc(str(tmp_path / "ids")).filter(storage.near_values(wanted, "id", 10))._jdf.queryExecution().executedPlan().toString()
+    assert "LessThanOrEqual(id,19)" in plan.split("PushedFilters")[1]
