@@ -28,6 +28,10 @@ INDEX_DDL = (
     "payload_bytes long, payload_digest string, archive string, offset long, length long"
 )
 ORDER = ["url_key", "captured_at", "page_id"]
+#: Pages from these sizes on are written apart from shorter ones, so that the records of an archive are of similar size.
+LONG_PAGES = (1 << 18, 1 << 24)
+#: No archive of several records exceeds the size asked for by more than this factor.
+MOST_TIMES_SIZE = 32
 
 
 def base32_sha1(payload: Column) -> Column:
@@ -50,8 +54,10 @@ def write_archives(pages: DataFrame, path: str, captured_at: str, revisit_from:
     pages = pages.select("*", base32_sha1(F.col("html")).alias("digest"), F.octet_length("html").cast("long").alias("bytes"))
     marks = work.keep(pages.select("page_id", "digest", "bytes"), "digests")
     firsts = marks.where(F.col("bytes") >= revisit_from).groupBy(F.col("digest").alias("_digest")).agg(F.min("page_id").alias("refers_to"), F.count("*").alias("pages"))
+    # Written first, so that the join can split a payload that very many pages share.
+    firsts = work.keep(firsts.where("pages > 1 and refers_to is not null"), "firsts")
     later = F.col("page_id").isNull() | (F.col("page_id") > F.col("refers_to"))
-    revisits = marks.join(firsts.where("pages > 1 and refers_to is not null"), F.col("digest") == F.col("_digest")).where(later)
+    revisits = marks.join(firsts, F.col("digest") == F.col("_digest")).where(later)
     revisits = work.keep(revisits.select(F.col("page_id").alias("_page_id"), "_digest", "refers_to").distinct(), "revisits")
 
     records = pages.join(revisits, F.col("page_id").eqNullSafe(F.col("_page_id")) & (F.col("digest") == F.col("_digest")), "left")
@@ -66,11 +72,14 @@ def write_archives(pages: DataFrame, path: str, captured_at: str, revisit_from:
         F.lit("Content-Type: application/http;msgtype=response"),
         F.concat(F.lit("Content-Length: "), F.octet_length(http) + F.when(again, 0).otherwise(F.col("bytes"))), F.lit(""), F.lit(""),
     )
-    size = marks.agg(F.count("*"), F.sum("bytes")).first()
-    per_archive = max(1, int(archive_bytes * size[0] / ((size[1] or 0) + 600 * size[0] + 1)))
     # Two line breaks end a record, so they serve as the separator of the rows.
     record = F.concat(head, http, F.when(again, "").otherwise(F.col("html")))
-    records.select(record.alias("value")).write.option("lineSep", BREAK * 2).option("maxRecordsPerFile", per_archive).text(path)
+    long = sum((F.when(F.col("bytes") >= size, 1).otherwise(0) for size in LONG_PAGES), F.lit(0))
+    sizes = marks.groupBy(long.alias("long")).agg(F.avg("bytes") + 600, F.max("bytes") + 600).collect() or [(0, 600, 600)]
+    for n, (kind, mean, most) in enumerate(sizes):
+        per_archive = max(1, int(min(archive_bytes / mean, MOST_TIMES_SIZE * archive_bytes / most)))
+        archives = records.where(long == kind).select(record.alias("value")).write.mode("append" if n else "error")
+        archives.option("lineSep", BREAK * 2).option("maxRecordsPerFile", per_archive).text(path)
 
 
 def url_key(url: str) -> str:

@@ -50,6 +50,14 @@ def test_small_payloads_can_be_kept_from_revisits(spark, tmp_path):
     assert {r.page_id for r in got.where(F.col("record_type") == "revisit").collect()} == {5, 9}
 
 
+def test_long_pages_do_not_swell_archives(spark, tmp_path):
+    pages = spark.range(1500).selectExpr("id as page_id", "'' as url", "if(id % 100 = 0, repeat(id, 300000), cast(id as string)) as html")
+    warc.write_archives(pages.coalesce(1), f"{tmp_path}/a", "2024-05-06T07:08:09Z", archive_bytes=20_000)
+    archives = warc.index_archives(spark, f"{tmp_path}/a").groupBy("archive").agg(F.count("*").alias("records"), F.sum("length").alias("size")).collect()
+    assert sum(a.records for a in archives) == 1500 and len(archives) < 100
+    assert all(a.records == 1 or a.size <= warc.MOST_TIMES_SIZE * 20_000 for a in archives)
+
+
 def test_empty_table(spark, tmp_path):
     warc.write_archives(spark.createDataFrame([], DDL), f"{tmp_path}/a", "2024-05-06T07:08:09Z")
     assert warc.index_archives(spark, f"{tmp_path}/a").collect() == []
