@@ -29,6 +29,24 @@ def curve_place(steps: list[Column]) -> Column:
     return place
 
 
+def along_curve(sales: DataFrame, files: int | None = None) -> DataFrame:
+    """``sales`` dealt into ``files`` ranges of a Z-order curve over store and UTC day of sale, each in order; see ``cluster_sales``."""
+    sides = [F.col("store_id"), F.unix_date(utc_date("sale_ts"))]
+    cuts = [i / (1 << CURVE_BITS) for i in range(1, 1 << CURVE_BITS)]
+    found = sales.agg(*[F.percentile_approx(side, cuts) for side in sides]).first()
+
+    # The place is a column of its own: a sort works out its keys again at every comparison of two rows.
+    placed = sales.withColumns({"_store": sides[0], "_day": sides[1], "_store_step": F.lit(0), "_day_step": F.lit(0)})
+    ends = {side: F.array(*map(F.lit, sorted(set(of or [0])))) for side, of in zip(("_store", "_day"), found)}
+    # A row's step is the number of different cuts below its value, found by halving.
+    for half in (1 << bit for bit in reversed(range(CURVE_BITS))):
+        placed = placed.withColumns({f"{side}_step": F.col(f"{side}_step") + F.when(F.get(of, F.col(f"{side}_step") + (half - 1)) < F.col(side), half).otherwise(0)
+                                     for side, of in ends.items()})
+    placed = placed.withColumn("_place", curve_place([F.col("_store_step"), F.col("_day_step")])).select(*sales.columns, "_place")
+    order = ["_place", "sale_ts", "sale_id"]
+    return placed.repartitionByRange(*([files] if files else []), *order).sortWithinPartitions(*order).drop("_place")
+
+
 def cluster_sales(sales: DataFrame, path: str, files: int | None = None) -> None:
     """Write ``sales`` to ``path`` so that rows close in both store and UTC day of sale lie together.
 
@@ -38,18 +56,7 @@ def cluster_sales(sales: DataFrame, path: str, files: int | None = None) -> None
     without a store lie with the lowest one. ``files`` defaults to the session's
     shuffle partitions; choose it for files of about 128 MB.
     """
-    sides = [F.col("store_id"), F.unix_date(utc_date("sale_ts"))]
-    cuts = [i / (1 << CURVE_BITS) for i in range(1, 1 << CURVE_BITS)]
-    found = sales.agg(*[F.percentile_approx(side, cuts) for side in sides]).first()
-
-    def step(side: Column, ends: list | None) -> Column:
-        """The number of different cuts below a row's value."""
-        return F.size(F.filter(F.array(*map(F.lit, sorted(set(ends or [])))), lambda cut: cut < side))
-
-    steps = [step(side, ends) for side, ends in zip(sides, found)]
-    order = [curve_place(steps), F.col("sale_ts"), F.col("sale_id")]
-    dealt = sales.repartitionByRange(*([files] if files else []), *order)
-    dealt.sortWithinPartitions(*order).write.option("compression", "zstd").parquet(path)
+    along_curve(sales, files).write.option("compression", "zstd").parquet(path)
 
 
 def share_read(dataset: DataFrame, column: Column, value: object) -> float:

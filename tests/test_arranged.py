@@ -23,6 +23,12 @@ def test_store_and_day_filters_both_skip_most_files(spark, data_root, tmp_path):
     assert arranged.share_read(stored, utc_date("sale_ts"), day) < 0.35
 
 
+def test_sorting_along_the_curve_compares_plain_columns(spark, sf001):
+    plan = arranged.along_curve(read_table(spark, sf001, "raw_sales"))._jdf.queryExecution().executedPlan().toString()
+    keys = [line for line in plan.splitlines() if "Sort [" in line or "rangepartitioning(" in line]
+    assert len(keys) == 2 and all("_place" in line and "shift" not in line for line in keys)
+
+
 def test_a_lookup_skips_row_groups_without_the_customer(spark, data_root, tmp_path):
     sales = read_table(spark, f"{data_root}/sf0.1", "raw_sales")
     arranged.store_for_lookup(sales.repartition(40), f"{tmp_path}/sales")
