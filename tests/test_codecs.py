@@ -4,7 +4,7 @@ import pyarrow.orc as orc
 import pyarrow.parquet as pq
 import pytest
 
-from strata.operators.compare import same_bags
+from strata.operators.compare import bag_sums, same_bags
 from strata.plans import catalog, datasets, evaluate
 
 
@@ -27,6 +27,14 @@ def test_several_copies_compared_at_once(spark):
     fewer, other, renamed = a.dropDuplicates(), a.replace("y", "z"), a.withColumnRenamed("t", "u")
     assert same_bags(a, [a.repartition(3), fewer, renamed, other, a]) == [True, False, False, False, True]
     assert same_bags(a, []) == [] and same_bags(a, [renamed]) == [False]
+    pairs = spark.createDataFrame([(None, 1), (2, None)], "a int, b int")
+    assert same_bags(pairs, [pairs.selectExpr("b as a", "a as b"), pairs.limit(0), pairs]) == [False, False, True]
+    assert same_bags(a.limit(0), [a.limit(0), a]) == [True, False]
+
+
+def test_comparing_copies_shuffles_only_sums(spark):
+    plan = bag_sums(spark.range(9).selectExpr("id", "string(id) as t", "id % 2 as n"), "n")._jdf.queryExecution().executedPlan().toString()
+    assert [line.split("hashpartitioning(")[1].split("#")[0] for line in plan.splitlines() if "Exchange" in line] == ["n"]
 
 
 def test_an_error_midway_leaves_no_trial_table(spark, data_root, monkeypatch):
